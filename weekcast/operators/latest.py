@@ -21,15 +21,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str],
     """One row per ``keys``: the row with the largest ``version`` tuple.
 
     Columns named in ``descending`` take part in the version with reversed
-    order (the smallest wins), which must be numeric.  Null key values form
-    one group each, as in SQL ``GROUP BY``.  Output keeps ``df``'s columns
-    and order.
+    order (the smallest wins), which must be numeric.  Equal versions are
+    broken by the remaining orderable columns.  Null key values form one
+    group each, as in SQL ``GROUP BY``.  Output keeps ``df``'s columns and
+    order.
     """
     keys = list(keys)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     rest = [c for c in df.columns if c not in keys and c not in version]
     ver = [(-F.col(c) if c in descending else F.col(c)).alias(f"__v{i}")
            for i, c in enumerate(version)]
-    payload = F.struct(*ver, *[F.col(c) for c in version], *[F.col(c) for c in rest])
-    best = df.groupBy(*keys).agg(F.max(payload).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in version],
-                       *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*df.columns)
+    tiebreak = [F.col(c) for c in rest if "map<" not in types[c]]
+    order = F.struct(*ver, *tiebreak)
+    payload = F.struct(*[F.col(c) for c in list(version) + rest])
+    best = df.groupBy(*keys).agg(F.max_by(payload, order).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in list(version) + rest]
+                       ).select(*df.columns)
