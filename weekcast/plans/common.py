@@ -42,7 +42,11 @@ def resolve_period(spark: SparkSession, root: str, season: int | None, week: int
     """Explicit (season, week), or the latest conformed period by default."""
     if season is not None and week is not None:
         return int(season), int(week)
-    s, w = latest_period(facts(spark, root).select("season", "week"), max_week)
+    # Deduplication never changes the set of periods, so the raw scan with
+    # the conform filters answers this without the conform aggregation.
+    raw = read_table(spark, root, "player_weeks").where(
+        F.col("player_id").isNotNull() & F.col("week").between(1, 23))
+    s, w = latest_period(raw.select("season", "week"), max_week)
     return (int(season) if season is not None else s), (int(week) if week is not None else w)
 
 

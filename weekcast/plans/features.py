@@ -118,3 +118,10 @@ def position_counts_of(df: DataFrame) -> DataFrame:
     """Rows per non-null position, largest first."""
     return (df.where(F.col("position").isNotNull()).groupBy("position")
             .agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "position"))
+
+
+def union_feature_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """Read feature partitions written with different column sets as one
+    table: parquet schema merging gives the union of columns, absent ones
+    null."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
