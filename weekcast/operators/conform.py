@@ -69,9 +69,15 @@ def quarantined_player_weeks(raw: DataFrame) -> DataFrame:
         *CONFORMED_COLUMNS, "recent_team", "reject_reason")
 
 
-def conform_player_weeks(raw: DataFrame) -> DataFrame:
+def conform_player_weeks(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One clean row per (season, week, player_id), the latest ``loaded_at``
     winning; rows with a null player_id or a week outside 1..23 are left out
-    (see :func:`quarantined_player_weeks`)."""
-    df = _cleaned(raw).where(F.col("reject_reason").isNull()).select(*CONFORMED_COLUMNS)
+    (see :func:`quarantined_player_weeks`).
+
+    ``columns`` limits the carried columns (keys and ``loaded_at`` always
+    stay), so the parquet scan reads only what the caller needs.
+    """
+    keep = CONFORMED_COLUMNS if columns is None else [
+        c for c in CONFORMED_COLUMNS if c in set(columns) | {"season", "week", "player_id", "loaded_at"}]
+    df = _cleaned(raw).where(F.col("reject_reason").isNull()).select(*keep)
     return latest_per_key(df, ["season", "week", "player_id"], ["loaded_at"])

@@ -14,9 +14,13 @@ from weekcast.operators.dims import players_dim
 from weekcast.sources.tables import read_table
 
 
-def facts(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed player-week facts."""
-    return conform_player_weeks(read_table(spark, root, "player_weeks"))
+# Columns the history windows read.
+HISTORY_INPUTS = ["team", "position", "fantasy_points_ppr", "snap_share", "targets", "rush_attempts"]
+
+
+def facts(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Conformed player-week facts (optionally only some columns)."""
+    return conform_player_weeks(read_table(spark, root, "player_weeks"), columns)
 
 
 def schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +28,7 @@ def schedule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def players(spark: SparkSession, root: str) -> DataFrame:
-    return players_dim(facts(spark, root))
+    return players_dim(facts(spark, root, ["name", "position", "team"]))
 
 
 def latest_period(df: DataFrame, max_week: int | None = None) -> tuple[int, int]:

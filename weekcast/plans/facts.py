@@ -60,16 +60,17 @@ def position_counts(spark: SparkSession, root: str, season: int | None = None,
                     week: int | None = None) -> DataFrame:
     """Rows of a week's conformed facts per non-null position, largest first."""
     season, week = common.resolve_period(spark, root, season, week)
-    f = common.facts(spark, root).where((F.col("season") == season) & (F.col("week") == week))
+    f = common.facts(spark, root, ["position"]).where(
+        (F.col("season") == season) & (F.col("week") == week))
     return position_counts_of(f)
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    return history.history_features(common.facts(spark, root))
+    return history.history_features(common.facts(spark, root, common.HISTORY_INPUTS))
 
 
 def lag_team_change(spark: SparkSession, root: str) -> DataFrame:
-    return history.with_team_change(common.facts(spark, root)).select(
+    return history.with_team_change(common.facts(spark, root, ["team"])).select(
         *KEYS, "team", "prev_team", "team_change")
 
 
@@ -90,7 +91,7 @@ def usage_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_stints(spark: SparkSession, root: str) -> DataFrame:
-    return history.team_stints(common.facts(spark, root))
+    return history.team_stints(common.facts(spark, root, ["team", TARGET]))
 
 
 def schedule_long(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +99,8 @@ def schedule_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _attached(spark: SparkSession, root: str) -> DataFrame:
-    return attach_schedule(common.facts(spark, root), common.schedule(spark, root))
+    return attach_schedule(common.facts(spark, root, ["team", "position", TARGET]),
+                           common.schedule(spark, root))
 
 
 def schedule_attach(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +122,7 @@ def players_dim(spark: SparkSession, root: str) -> DataFrame:
 
 def weeks_with_target(spark: SparkSession, root: str) -> DataFrame:
     """Training periods: weeks 1-18 with at least one known target."""
-    return weeks_with_target_of(common.facts(spark, root))
+    return weeks_with_target_of(common.facts(spark, root, [TARGET]))
 
 
 def weeks_with_target_of(facts: DataFrame, max_week: int = TRAINING_MAX_WEEK) -> DataFrame:
@@ -133,7 +135,7 @@ def weeks_with_target_of(facts: DataFrame, max_week: int = TRAINING_MAX_WEEK) ->
 def points_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th/50th/90th percentiles of the target per position
     (null is a group); rank error about n / ``accuracy``."""
-    f = common.facts(spark, root).where(F.col(TARGET).isNotNull())
+    f = common.facts(spark, root, ["position", TARGET]).where(F.col(TARGET).isNotNull())
     q = F.percentile_approx(TARGET, [0.1, 0.5, 0.9], accuracy)
     agg = f.groupBy("position").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("position", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),

@@ -80,7 +80,8 @@ def features_history(spark: SparkSession, root: str) -> DataFrame:
 
 def leak_safe_features(spark: SparkSession, root: str) -> DataFrame:
     """Features without same-week information: lagged deltas, no box scores."""
-    return features_for_history(common.facts(spark, root), read_table(spark, root, "game_schedule"),
+    return features_for_history(common.facts(spark, root, common.HISTORY_INPUTS),
+                                read_table(spark, root, "game_schedule"),
                                 read_table(spark, root, "pos_defense"), leak_safe=True)
 
 

@@ -98,7 +98,7 @@ def design_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_folds(spark: SparkSession, root: str) -> DataFrame:
-    return time_folds_of(weeks_with_target_of(common.facts(spark, root)))
+    return time_folds_of(weeks_with_target_of(common.facts(spark, root, ["fantasy_points_ppr"])))
 
 
 def _baseline_oof(spark: SparkSession, root: str) -> DataFrame:
@@ -197,10 +197,13 @@ def train_cvplus(spark: SparkSession, root: str, store: str | None = None, learn
     return spark.createDataFrame(rows, "fold int, n_val long, mae double")
 
 
-def backtest_rolling_learned(spark: SparkSession, root: str, learner=None) -> DataFrame:
+def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
+                             store: str | None = None) -> DataFrame:
     """Season-origin backtest of a learner: for each season with earlier
     rows, fit on earlier seasons, take q from that training set's blocked
-    out-of-fold residuals, score the season."""
+    out-of-fold residuals, score the season.  One run row per origin (stage
+    backtest, metrics JSON) is appended to ``store/model_runs``."""
+    store = store or fresh_store(spark, "backtest")
     learner = learner or BoostedTrees()
     design = design_matrix(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     features = feature_names(design)
@@ -218,5 +221,11 @@ def backtest_rolling_learned(spark: SparkSession, root: str, learner=None) -> Da
                        F.avg(F.abs(F.col("y") - F.col("p50"))).alias("mae"),
                        F.avg(covered(F.col("y"), F.col("p50") - q, F.col("p50") + q)).alias("cov")).first()
         out.append((s, train.count(), m["n"], m["mae"], m["cov"]))
+        metrics = {"season": s, "n_train": out[-1][1], "n": m["n"], "mae": m["mae"],
+                   "coverage": m["cov"], "q_alpha": q}
+        run = spark.createDataFrame(
+            [(f"backtest-{s}-{new_model_id('run')}", s, None, "backtest", "finished", json.dumps(metrics))],
+            "run_id string, season int, week int, stage string, status string, metrics string")
+        merge_into_table(spark, f"{store}/model_runs", run, ["run_id"])
     design.unpersist()
     return spark.createDataFrame(out, "season int, n_train long, n long, mae double, coverage double")

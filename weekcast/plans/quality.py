@@ -75,7 +75,7 @@ def fk_orphans(spark: SparkSession, root: str) -> DataFrame:
 def retired_players(spark: SparkSession, root: str, idle_seasons: int = 2) -> DataFrame:
     """Players whose last conformed season is more than ``idle_seasons``
     before the feed's latest season: the default set to purge."""
-    f = common.facts(spark, root)
+    f = common.facts(spark, root, [])
     latest = f.agg(F.max("season").alias("latest")).first()["latest"]
     if latest is None:
         return f.select("player_id").limit(0)
@@ -118,3 +118,23 @@ def fk_cascade_delete(spark: SparkSession, root: str,
     cache_keys = keep_cache.select(F.lit("pred_cache").alias("kind"),
                                    F.concat_ws("|", "pk", "sk").alias("key"))
     return slot_keys.unionByName(cache_keys)
+
+
+def run_cascade_delete(spark: SparkSession, root: str, store: str,
+                       player_ids: Iterable[str] | DataFrame | None = None) -> dict:
+    """Delete players D from the players dimension and cascade to roster
+    slots and cached predictions, writing the three surviving tables under
+    ``store``."""
+    if player_ids is None:
+        doomed = retired_players(spark, root)
+    elif isinstance(player_ids, DataFrame):
+        doomed = player_ids
+    else:
+        doomed = spark.createDataFrame([(p,) for p in player_ids], "player_id string")
+    slots = L.roster_slots_long(rosters(spark, root))
+    cache = read_table(spark, root, "pred_cache")
+    players, keep_slots, keep_cache = cascade_delete(common.players(spark, root), slots, cache, doomed)
+    players.write.mode("overwrite").parquet(f"{store}/players")
+    keep_slots.write.mode("overwrite").partitionBy("season").parquet(f"{store}/roster_slots")
+    keep_cache.write.mode("overwrite").parquet(f"{store}/pred_cache")
+    return {"ok": True, "players": spark.read.parquet(f"{store}/players").count()}

@@ -185,7 +185,8 @@ def joined_predictions(spark: SparkSession, root: str) -> DataFrame:
     s, w = parse_week_key("pk")
     preds = cache(spark, root).select(s.alias("season"), w.alias("week"),
                                       decode_player_key("sk").alias("player_id"), "p50", "lo", "hi")
-    actual = common.facts(spark, root).where(F.col("fantasy_points_ppr").isNotNull()).select(
+    actual = common.facts(spark, root, ["position", "fantasy_points_ppr"]).where(
+        F.col("fantasy_points_ppr").isNotNull()).select(
         "season", "week", "player_id", "position", F.col("fantasy_points_ppr").alias("y"))
     return preds.join(actual, ["season", "week", "player_id"])
 
@@ -193,7 +194,7 @@ def joined_predictions(spark: SparkSession, root: str) -> DataFrame:
 def validate_week(spark: SparkSession, root: str, season: int, week: int) -> DataFrame:
     preds = cache(spark, root).where(F.col("pk") == week_key(season, week)).select(
         decode_player_key("sk").alias("player_id"), "p50", "lo", "hi")
-    actual = common.facts(spark, root).where(
+    actual = common.facts(spark, root, ["fantasy_points_ppr"]).where(
         (F.col("season") == season) & (F.col("week") == week)
         & F.col("fantasy_points_ppr").isNotNull()).select(
         "player_id", F.col("fantasy_points_ppr").alias("y"))
