@@ -29,7 +29,11 @@ def test_build_features_job_writes_one_partition(spark, small, scratch_dir):
     first = features.run_build_features(spark, small, out, s, w)
     again = features.run_build_features(spark, small, out, s, w)
     assert first == again and first["rows"] > 0
-    assert sorted(os.listdir(out)) == ["_SUCCESS", f"season={s}"]
+    def parts(folder):
+        return sorted(p for p in os.listdir(folder) if not p.startswith(("_", ".")))
+
+    assert parts(out) == [f"season={s}"]
+    assert parts(os.path.join(out, f"season={s}")) == [f"week={w}"]
     expected = spark_rows(features.build_features(spark, small, s, w))
     got = _table(spark, out, features.FEATURE_COLUMNS)
     assert_same_rows(got, expected)

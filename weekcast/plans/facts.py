@@ -18,7 +18,7 @@ from weekcast.operators.conform import (
 )
 from weekcast.operators.context import attach_dvp, attach_schedule, opponent_strength as strength
 from weekcast.plans import common
-from weekcast.plans.features import position_counts_of, write_feature_partitions
+from weekcast.plans.features import position_counts_of
 from weekcast.sources.tables import read_table
 
 KEYS = ["season", "week", "player_id"]
@@ -147,16 +147,23 @@ def points_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1000
 
 def run_conform(spark: SparkSession, raw: DataFrame, out: str, quarantine: str,
                 seasons: list[int] | None = None) -> dict:
-    """Conform job: quarantine rejected rows (with a reason), write conformed
-    facts partitioned by season and week.  With ``seasons`` only those
-    seasons are read and only their partitions are replaced."""
+    """Conform job: quarantine rejected rows (with a reason) and write
+    conformed facts as ``season=S/week=W`` partitions.  Each season present
+    in the run (or listed in ``seasons``) is replaced as a whole: weeks that
+    no longer have rows disappear, other seasons are untouched."""
     if seasons is not None:
         raw = raw.where(F.col("season").isin(*seasons))
-    conformed = conform(raw)
+    else:
+        seasons = [r["season"] for r in raw.select("season").distinct().collect()]
+    conformed = conform(raw).select(*CONFORMED_COLUMNS)
     (quarantined_player_weeks(raw).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(quarantine))
-    write_feature_partitions(conformed.select(*CONFORMED_COLUMNS), out)
-    return {"ok": True, "seasons": seasons}
+    # One static overwrite per season folder (seasons are bounded by the
+    # calendar); each write is one distributed job over that season.
+    for s in sorted(seasons):
+        (conformed.where(F.col("season") == s).drop("season").write.mode("overwrite")
+         .partitionBy("week").parquet(f"{out.rstrip('/')}/season={s}"))
+    return {"ok": True, "seasons": sorted(seasons)}
 
 
 def bad_weeks(df: DataFrame) -> DataFrame:
