@@ -67,8 +67,12 @@ def valid_documents(snapshots: DataFrame, endpoint: str) -> DataFrame:
 
 def exploded_elements(snapshots: DataFrame, endpoint: str, element_schema: str) -> DataFrame:
     """One row per array element of the endpoint's documents: snapshot
-    columns, ``raw`` (the element's JSON text) and ``e`` (parsed)."""
-    docs = valid_documents(snapshots, endpoint)
+    columns, ``raw`` (the element's JSON text) and ``e`` (parsed).
+
+    The body is parsed once: a body that is not a JSON array parses to null
+    and explodes to no rows (it is reported by :func:`quarantined_documents`).
+    """
+    docs = snapshots.where(F.col("endpoint") == endpoint)
     elems = docs.select(*SNAPSHOT_COLUMNS,
                         F.explode(F.from_json("body", "array<string>")).alias("raw"))
     return elems.withColumn("e", F.from_json("raw", element_schema))
