@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
-from weekcast.plans import facts, model, quality, reference_sql, serving
+from weekcast.plans import facts, features, identity, league, model, quality, reference_sql, serving
 
 PLANS = {
     "conform_player_weeks": facts.conform_player_weeks,
@@ -37,6 +37,21 @@ PLANS = {
     "normalize_team_codes": facts.normalize_team_codes,
     "week_range_violations": quality.week_range_violations,
     "not_null_violations": quality.not_null_violations,
+    "features_history": features.features_history,
+    "build_features": features.build_features,
+    "leak_safe_features": features.leak_safe_features,
+    "design_matrix": model.design_matrix,
+    "backtest_rolling_origin": model.backtest_rolling_origin,
+    "validate_promote": serving.validate_promote,
+    "odds_current": serving.odds_current,
+    "ext_master_parse": identity.ext_master_parse,
+    "match_identities": identity.match_identities,
+    "players_ext_link": identity.players_ext_link,
+    "league_rosters_flat": league.league_rosters_flat,
+    "roster_slots_long": league.roster_slots_long,
+    "roster_ownership": league.roster_ownership,
+    "matchups_flat": league.matchups_flat,
+    "transaction_ts_collisions": league.transaction_ts_collisions,
 }
 
 

@@ -328,6 +328,235 @@ NOT_NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
                     ("odds_lines", ["season", "week", "game_id", "team", "opp"])]
     for c in cols)
 
+_FEATURE_STATS = ", ".join(f"f.{c}" for c in _STATS)
+
+_FEATURES = f"""{_STINTS},
+sched AS ({SCHEDULE_LONG_SQL}),
+dvp AS (SELECT DISTINCT season, week, team, position, dvp FROM pos_defense),
+vals AS (
+  SELECT *, list_filter(list(fantasy_points_ppr) OVER (
+              PARTITION BY player_id, stint_no ORDER BY season, week
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), lambda x: x IS NOT NULL) AS l
+  FROM stints),
+eng AS (
+  SELECT *,
+         list_avg(list_slice(l, greatest(len(l) - 2, 1), len(l))) AS m,
+         avg(fantasy_points_ppr) OVER (PARTITION BY player_id ORDER BY season, week
+                                       ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS rolling_fp3,
+         CASE WHEN row_number() OVER {_W} = 1 OR lag(snap_share) OVER {_W} IS NULL
+                   OR lag(snap_share) OVER {_W} = 0 THEN 1 ELSE 0 END AS dnp,
+         snap_share - lag(snap_share) OVER {_W} AS delta_snap,
+         targets - lag(targets) OVER {_W} AS delta_targets,
+         rush_attempts - lag(rush_attempts) OVER {_W} AS delta_rush_att,
+         lag(snap_share) OVER {_W} - lag(snap_share, 2) OVER {_W} AS safe_delta_snap,
+         lag(targets) OVER {_W} - lag(targets, 2) OVER {_W} AS safe_delta_targets,
+         lag(rush_attempts) OVER {_W} - lag(rush_attempts, 2) OVER {_W} AS safe_delta_rush_att
+  FROM vals),
+eng2 AS (
+  SELECT *, lag(m) OVER {_W} AS rolling_fp3_same_team,
+         sum(1 - dnp) OVER (PARTITION BY player_id ORDER BY season, week
+                            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)::DOUBLE AS games_played_last3
+  FROM eng),
+feats AS (
+  SELECT f.season, f.week, f.player_id, f.team, f.position, s.opp,
+         (CASE WHEN s.home THEN 1.0 WHEN NOT s.home THEN 0.0 END)::FLOAT AS home,
+         f.tc::FLOAT AS team_change, f.dnp::FLOAT AS dnp_prev, d.dvp AS opp_dvp, f.rolling_fp3,
+         f.rolling_fp3_same_team, f.games_played_last3, f.delta_snap, f.delta_targets,
+         f.delta_rush_att, f.safe_delta_snap, f.safe_delta_targets, f.safe_delta_rush_att,
+         {_FEATURE_STATS}, f.fantasy_points_ppr
+  FROM eng2 f
+  LEFT JOIN sched s ON f.season = s.season AND f.week = s.week AND f.team IS NOT DISTINCT FROM s.team
+  LEFT JOIN dvp d ON f.season = d.season AND f.week = d.week AND s.opp = d.team
+                 AND f.position = d.position)"""
+
+_FEATURE_SELECT = ("season, week, player_id, team, position, opp, home, team_change, dnp_prev, "
+                   "opp_dvp, rolling_fp3, rolling_fp3_same_team, games_played_last3, delta_snap, "
+                   "delta_targets, delta_rush_att, " + ", ".join(_STATS) + ", fantasy_points_ppr")
+
+FEATURES_HISTORY_SQL = f"""{_FEATURES}
+SELECT {_FEATURE_SELECT} FROM feats
+"""
+
+BUILD_FEATURES_SQL = f"""{_FEATURES}
+SELECT {_FEATURE_SELECT} FROM feats WHERE season * 100 + week = {LATEST_PERIOD_SQL}
+"""
+
+LEAK_SAFE_FEATURES_SQL = f"""{_FEATURES}
+SELECT season, week, player_id, team, position, opp, home, team_change, dnp_prev, opp_dvp,
+       rolling_fp3, rolling_fp3_same_team, games_played_last3, safe_delta_snap AS delta_snap,
+       safe_delta_targets AS delta_targets, safe_delta_rush_att AS delta_rush_att,
+       fantasy_points_ppr
+FROM feats
+"""
+
+# Model inputs in design-matrix order (the feed has no pass_attempts).
+_DESIGN_FEATURES = ["opp_dvp", "team_change", "rolling_fp3", "rolling_fp3_same_team",
+                    "games_played_last3", "dnp_prev", "delta_snap", "delta_targets",
+                    "delta_rush_att", "home", "attempts", "completions", "passing_yards",
+                    "passing_tds", "interceptions", "rush_attempts", "rushing_yards",
+                    "rushing_tds", "targets", "receptions", "receiving_yards", "receiving_tds",
+                    "snap_share", "route_participation", "air_yards"]
+
+DESIGN_MATRIX_SQL = f"""{_FEATURES}
+SELECT season, week, player_id, fantasy_points_ppr AS y,
+       {", ".join(f"coalesce({c}::DOUBLE, 0.0) AS {c}" for c in _DESIGN_FEATURES)}
+FROM feats WHERE week BETWEEN 1 AND 18 AND fantasy_points_ppr IS NOT NULL
+"""
+
+BACKTEST_ROLLING_ORIGIN_SQL = f"""{_FEATURES},
+design AS (
+  SELECT season, week, abs(fantasy_points_ppr - coalesce(rolling_fp3, 0.0)) AS r
+  FROM feats WHERE week BETWEEN 1 AND 18 AND fantasy_points_ppr IS NOT NULL),
+periods AS (SELECT DISTINCT season, week FROM design),
+radius AS (
+  SELECT p.season, p.week, count(*) AS n_train, quantile_cont(d.r, 0.85) AS q_alpha
+  FROM periods p JOIN design d ON d.season * 100 + d.week < p.season * 100 + p.week
+  GROUP BY p.season, p.week)
+SELECT d.season, d.week, any_value(q.n_train) AS n_train, count(*) AS n,
+       any_value(q.q_alpha) AS q_alpha, avg(d.r) AS mae,
+       avg(CASE WHEN d.r <= q.q_alpha THEN 1.0 ELSE 0.0 END) AS coverage
+FROM design d JOIN radius q ON d.season = q.season AND d.week = q.week
+GROUP BY d.season, d.week
+"""
+
+VALIDATE_PROMOTE_SQL = f"""{_JOINED},
+latest AS (SELECT max(season * 100 + week) AS p FROM cache WHERE season IS NOT NULL)
+SELECT season, week, count(*) AS n, avg(abs(y - p50)) AS mae,
+       avg(greatest(0.1 * (y - p50), -0.9 * (y - p50))) AS pinball_10,
+       avg(greatest(0.5 * (y - p50), -0.5 * (y - p50))) AS pinball_50,
+       avg(greatest(0.9 * (y - p50), -0.1 * (y - p50))) AS pinball_90,
+       avg(CASE WHEN y >= lo AND y <= hi THEN 1.0 ELSE 0.0 END) AS coverage,
+       avg(CASE WHEN y >= lo AND y <= hi THEN 1.0 ELSE 0.0 END) BETWEEN 0.82 AND 0.88 AS promote
+FROM joined WHERE season * 100 + week = (SELECT p FROM latest)
+GROUP BY season, week
+"""
+
+ODDS_CURRENT_SQL = """
+SELECT season, week, game_id, team, opp, spread, moneyline, total, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY season, week, game_id, team
+                               ORDER BY updated_at DESC, opp DESC NULLS LAST,
+                                        spread DESC NULLS LAST, moneyline DESC NULLS LAST,
+                                        total DESC NULLS LAST) AS rn
+  FROM odds_lines) x
+WHERE rn = 1
+"""
+
+_MASTER = f"""master AS (
+  SELECT ext_id,
+         {_strip("coalesce(nullif(json_extract_string(payload, '$.full_name'), ''), "
+                 "nullif(json_extract_string(payload, '$.search_full_name'), ''), "
+                 "nullif(json_extract_string(payload, '$.first_name'), ''))")} AS name,
+         {_strip("json_extract_string(payload, '$.position')")} AS position,
+         {_master_team("json_extract_string(payload, '$.team')")} AS team
+  FROM ext_player_master
+  WHERE coalesce(nullif(json_extract_string(payload, '$.full_name'), ''),
+                 nullif(json_extract_string(payload, '$.search_full_name'), ''),
+                 nullif(json_extract_string(payload, '$.first_name'), '')) IS NOT NULL
+    AND nullif(json_extract_string(payload, '$.position'), '') IS NOT NULL)"""
+
+EXT_MASTER_PARSE_SQL = f"""WITH {_MASTER}
+SELECT ext_id, name, position, team FROM master
+"""
+
+_MATCHES = f"""{_WITH_FACTS}, {_MASTER},
+ours AS ({PLAYERS_DIM_SQL.split(_WITH_FACTS, 1)[1]}),
+t1 AS (SELECT o.player_id, m.ext_id, o.name, o.position FROM ours o JOIN master m
+         ON o.name = m.name AND o.position = m.position AND o.team IS NOT DISTINCT FROM m.team),
+t2 AS (SELECT o.player_id, m.ext_id FROM ours o JOIN master m
+         ON o.name = m.name AND o.position = m.position
+       WHERE (o.name, o.position) NOT IN (SELECT (name, position) FROM t1)
+         AND NOT (o.team IS NOT DISTINCT FROM m.team)),
+matches AS (
+  SELECT player_id, ext_id, min(tier)::INT AS tier FROM (
+    SELECT player_id, ext_id, 1 AS tier FROM t1 UNION ALL SELECT player_id, ext_id, 2 FROM t2) u
+  GROUP BY player_id, ext_id)"""
+
+MATCH_IDENTITIES_SQL = f"""{_MATCHES}
+SELECT player_id, ext_id, tier FROM matches
+"""
+
+PLAYERS_EXT_LINK_SQL = f"""{_MATCHES},
+best AS (
+  SELECT player_id, min(ext_id) AS ext_id, min(tier) AS tier, count(*)::INT AS n_candidates
+  FROM (SELECT *, min(tier) OVER (PARTITION BY player_id) AS b FROM matches) x
+  WHERE tier = b GROUP BY player_id)
+SELECT o.player_id, o.name, o.position, o.team, b.ext_id, b.tier::INT AS tier,
+       coalesce(b.n_candidates, 0)::INT AS n_candidates
+FROM ours o LEFT JOIN best b ON o.player_id = b.player_id
+"""
+
+_ROSTERS = """rosters AS (
+  SELECT league_id, season, roster_id, owner_id, starters, players, taxi, reserve, settings FROM (
+    SELECT s.league_id, s.season,
+           json_extract(e, '$.roster_id')::INT AS roster_id,
+           json_extract_string(e, '$.owner_id') AS owner_id,
+           json_extract_string(e, '$.starters[*]') AS starters,
+           json_extract_string(e, '$.players[*]') AS players,
+           json_extract_string(e, '$.taxi[*]') AS taxi,
+           json_extract_string(e, '$.reserve[*]') AS reserve,
+           coalesce(CASE WHEN json_type(e, '$.settings') = 'OBJECT'
+                         THEN json_extract(e, '$.settings')::VARCHAR END, '{}') AS settings,
+           row_number() OVER (PARTITION BY s.league_id, s.season, json_extract(e, '$.roster_id')::INT
+                              ORDER BY s.fetched_at DESC, s.snapshot_id DESC) AS rn
+    FROM (SELECT *, unnest(json_extract(body, '$[*]')) AS e FROM league_snapshots
+          WHERE endpoint = 'rosters' AND json_valid(body) AND json_type(body) = 'ARRAY') s) x
+  WHERE rn = 1)"""
+
+LEAGUE_ROSTERS_FLAT_SQL = f"""WITH {_ROSTERS}
+SELECT * FROM rosters
+"""
+
+ROSTER_SLOTS_LONG_SQL = f"""WITH {_ROSTERS},
+slots AS (
+  SELECT league_id, season, roster_id, 'starters' AS slot, unnest(list_distinct(starters)) AS player_id, owner_id FROM rosters
+  UNION ALL SELECT league_id, season, roster_id, 'players', unnest(list_distinct(players)), owner_id FROM rosters
+  UNION ALL SELECT league_id, season, roster_id, 'taxi', unnest(list_distinct(taxi)), owner_id FROM rosters
+  UNION ALL SELECT league_id, season, roster_id, 'reserve', unnest(list_distinct(reserve)), owner_id FROM rosters)
+SELECT * FROM slots WHERE player_id <> '0'
+"""
+
+ROSTER_OWNERSHIP_SQL = f"""WITH {_ROSTERS},
+leagues AS (SELECT season, count(DISTINCT league_id) AS n FROM rosters GROUP BY season),
+owned AS (
+  SELECT season, player_id, count(DISTINCT league_id) AS n_leagues FROM (
+    SELECT season, league_id, unnest(players) AS player_id FROM rosters) x
+  WHERE player_id <> '0' GROUP BY season, player_id)
+SELECT o.season, o.player_id, o.n_leagues, o.n_leagues / l.n AS rate
+FROM owned o JOIN leagues l ON o.season = l.season
+"""
+
+MATCHUPS_FLAT_SQL = """
+SELECT league_id, season, week, matchup_id, roster_id, points, starters, players FROM (
+  SELECT s.league_id, s.season, s.week,
+         json_extract(e, '$.matchup_id')::INT AS matchup_id,
+         json_extract(e, '$.roster_id')::INT AS roster_id,
+         json_extract(e, '$.points')::DOUBLE AS points,
+         json_extract_string(e, '$.starters[*]') AS starters,
+         json_extract_string(e, '$.players[*]') AS players,
+         row_number() OVER (PARTITION BY s.league_id, s.season, s.week,
+                                         json_extract(e, '$.matchup_id')::INT,
+                                         json_extract(e, '$.roster_id')::INT
+                            ORDER BY s.fetched_at DESC, s.snapshot_id DESC) AS rn
+  FROM (SELECT *, unnest(json_extract(body, '$[*]')) AS e FROM league_snapshots
+        WHERE endpoint = 'matchups' AND json_valid(body) AND json_type(body) = 'ARRAY') s) x
+WHERE rn = 1
+"""
+
+TRANSACTION_TS_COLLISIONS_SQL = """
+WITH tx AS (
+  SELECT league_id, tx_id, ts FROM (
+    SELECT s.league_id, json_extract_string(e, '$.transaction_id') AS tx_id,
+           make_timestamp(coalesce(nullif(json_extract(e, '$.status_updated')::BIGINT, 0),
+                                   json_extract(e, '$.created')::BIGINT) * 1000) AS ts,
+           row_number() OVER (PARTITION BY s.league_id, json_extract_string(e, '$.transaction_id')
+                              ORDER BY s.fetched_at DESC, s.snapshot_id DESC) AS rn
+    FROM (SELECT *, unnest(json_extract(body, '$[*]')) AS e FROM league_snapshots
+          WHERE endpoint = 'transactions' AND json_valid(body) AND json_type(body) = 'ARRAY') s) x
+  WHERE rn = 1)
+SELECT league_id, ts, count(DISTINCT tx_id) AS n_tx FROM tx
+GROUP BY league_id, ts HAVING count(DISTINCT tx_id) > 1
+"""
+
 BY_QUERY = {
     "conform_player_weeks": CONFORMED_FACTS_SQL,
     "lag_team_change": LAG_TEAM_CHANGE_SQL,
@@ -355,4 +584,19 @@ BY_QUERY = {
     "normalize_team_codes": NORMALIZE_TEAM_CODES_SQL,
     "week_range_violations": WEEK_RANGE_VIOLATIONS_SQL,
     "not_null_violations": NOT_NULL_VIOLATIONS_SQL,
+    "features_history": FEATURES_HISTORY_SQL,
+    "build_features": BUILD_FEATURES_SQL,
+    "leak_safe_features": LEAK_SAFE_FEATURES_SQL,
+    "design_matrix": DESIGN_MATRIX_SQL,
+    "backtest_rolling_origin": BACKTEST_ROLLING_ORIGIN_SQL,
+    "validate_promote": VALIDATE_PROMOTE_SQL,
+    "odds_current": ODDS_CURRENT_SQL,
+    "ext_master_parse": EXT_MASTER_PARSE_SQL,
+    "match_identities": MATCH_IDENTITIES_SQL,
+    "players_ext_link": PLAYERS_EXT_LINK_SQL,
+    "league_rosters_flat": LEAGUE_ROSTERS_FLAT_SQL,
+    "roster_slots_long": ROSTER_SLOTS_LONG_SQL,
+    "roster_ownership": ROSTER_OWNERSHIP_SQL,
+    "matchups_flat": MATCHUPS_FLAT_SQL,
+    "transaction_ts_collisions": TRANSACTION_TS_COLLISIONS_SQL,
 }
