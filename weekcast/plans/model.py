@@ -70,17 +70,19 @@ def fold_metrics(oof: DataFrame) -> DataFrame:
             .select(F.col("fold").cast("int"), "n_val", "mae"))
 
 
-def cross_validate(rows: DataFrame, learner, features: list[str]) -> DataFrame:
-    """Out-of-fold predictions: every row of a usable fold predicted by a
-    model fitted on the other folds.  Fits run concurrently."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+def fold_jobs(rows: DataFrame, learner, features: list[str]) -> list:
+    """One fit-and-predict job per usable fold (a model fitted on the other
+    folds predicts the fold)."""
     folds = [r["fold"] for r in usable_folds(rows).select("fold").orderBy("fold").collect()]
 
     def job(i):
         return lambda: learner.fit(rows.where(F.col("fold") != i), features).transform(
             rows.where(F.col("fold") == i))
 
-    parts = fit_many([job(i) for i in folds])
+    return [job(i) for i in folds]
+
+
+def pooled(parts: list[DataFrame], rows: DataFrame) -> DataFrame:
     if not parts:
         return rows.limit(0).withColumn("p50", F.lit(None).cast("double")).withColumn(
             "residual", F.lit(None).cast("double"))
@@ -90,6 +92,13 @@ def cross_validate(rows: DataFrame, learner, features: list[str]) -> DataFrame:
     return out.withColumn("residual", F.col("y") - F.col("p50"))
 
 
+def cross_validate(rows: DataFrame, learner, features: list[str]) -> DataFrame:
+    """Out-of-fold predictions: every row of a usable fold predicted by a
+    model fitted on the other folds.  Fits run concurrently."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return pooled(fit_many(fold_jobs(rows, learner, features)), rows)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -166,8 +175,11 @@ def run_train_cvplus(spark: SparkSession, design: DataFrame, store: str, learner
         return {"ok": False, "reason": "no_training_data"}
     features = feature_names(rows)
     final_trees = getattr(learner, "final_trees", None)
-    final = fit_many([lambda: learner.fit(rows, features, n_trees=final_trees)])[0]
-    oof = cross_validate(rows, learner, features).persist(StorageLevel.MEMORY_AND_DISK)
+    # The final fit and the fold fits are independent: run them together.
+    jobs = fold_jobs(rows, learner, features)
+    done = fit_many(jobs + [lambda: learner.fit(rows, features, n_trees=final_trees)])
+    final = done[-1]
+    oof = pooled(done[:-1], rows).persist(StorageLevel.MEMORY_AND_DISK)
     metrics = [(r["fold"], r["n_val"], r["mae"]) for r in fold_metrics(oof).orderBy("fold").collect()]
     if not metrics:
         return {"ok": False, "reason": "no_training_data"}
@@ -212,10 +224,13 @@ def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
     for s in seasons[1:]:
         train = with_folds(design.where(F.col("season") < s))
         test = design.where(F.col("season") == s)
-        oof = cross_validate(train, learner, features)
-        _, q = exact_quantile(oof.select(F.abs("residual").alias("r")), "r", 1.0 - ALPHA)
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
         final_trees = getattr(learner, "final_trees", None)
-        model = learner.fit(train, features, n_trees=final_trees)
+        done = fit_many(fold_jobs(train, learner, features)
+                        + [lambda: learner.fit(train, features, n_trees=final_trees)])
+        model = done[-1]
+        oof = pooled(done[:-1], train)
+        _, q = exact_quantile(oof.select(F.abs("residual").alias("r")), "r", 1.0 - ALPHA)
         scored = model.transform(test)
         m = scored.agg(F.count(F.lit(1)).alias("n"),
                        F.avg(F.abs(F.col("y") - F.col("p50"))).alias("mae"),
@@ -227,5 +242,6 @@ def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
             [(f"backtest-{s}-{new_model_id('run')}", s, None, "backtest", "finished", json.dumps(metrics))],
             "run_id string, season int, week int, stage string, status string, metrics string")
         merge_into_table(spark, f"{store}/model_runs", run, ["run_id"])
+        train.unpersist()
     design.unpersist()
     return spark.createDataFrame(out, "season int, n_train long, n long, mae double, coverage double")

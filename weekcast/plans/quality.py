@@ -66,10 +66,12 @@ def player_references(spark: SparkSession, root: str) -> DataFrame:
 
 def fk_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Player references with no row in the players dimension."""
-    refs = player_references(spark, root)
+    # Count first: a popular player referenced from many leagues collapses
+    # to one row per source before the anti join shuffles anything.
+    counts = player_references(spark, root).groupBy("source", "player_id").agg(
+        F.count(F.lit(1)).alias("n"))
     dim = common.players(spark, root).select("player_id")
-    orphans = refs.join(dim, "player_id", "left_anti")
-    return orphans.groupBy("source", "player_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(dim, "player_id", "left_anti").select("source", "player_id", "n")
 
 
 def retired_players(spark: SparkSession, root: str, idle_seasons: int = 2) -> DataFrame:
