@@ -46,13 +46,21 @@ def features_for_history(facts: DataFrame, games: DataFrame, pos_defense: DataFr
 
 
 def features_for_week(facts: DataFrame, games: DataFrame, pos_defense: DataFrame,
-                      season: int, week: int) -> DataFrame:
-    """Features of the rows of (season, week), computed over full history.
+                      season: int, week: int, scope: str = "history") -> DataFrame:
+    """Features of the rows of (season, week).
 
-    History is cut at the target week (filters reach the parquet scan) and
+    ``scope="history"`` (the default) computes them over full history:
+    history is cut at the target week (filters reach the parquet scan) and
     to the players of that week (a semi join), before the windows run.
+    ``scope="week"`` filters to the week first, as a week-only rerun would,
+    which leaves every lag feature at its first-row value.
     """
     require_columns(facts, FEATURE_REQUIRED, "conformed facts")
+    if scope == "week":
+        only = facts.where((F.col("season") == season) & (F.col("week") == week))
+        return _finish(history_features(only), games, pos_defense, FEATURE_COLUMNS)
+    if scope != "history":
+        raise ValueError(f"scope must be 'history' or 'week', not {scope!r}")
     upto = facts.where((F.col("season") < season)
                        | ((F.col("season") == season) & (F.col("week") <= week)))
     active = upto.where((F.col("season") == season) & (F.col("week") == week)).select("player_id")
