@@ -8,7 +8,17 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
-from weekcast.plans import facts, features, identity, league, model, quality, reference_sql, serving
+from weekcast.plans import (
+    backfill,
+    facts,
+    features,
+    identity,
+    league,
+    model,
+    quality,
+    reference_sql,
+    serving,
+)
 
 PLANS = {
     "conform_player_weeks": facts.conform_player_weeks,
@@ -52,6 +62,15 @@ PLANS = {
     "roster_ownership": league.roster_ownership,
     "matchups_flat": league.matchups_flat,
     "transaction_ts_collisions": league.transaction_ts_collisions,
+    "score_baseline_interval": serving.score_baseline_interval,
+    "pred_cache_upsert": serving.pred_cache_upsert,
+    "ttl_active_predictions": serving.ttl_active_predictions,
+    "fk_orphans": quality.fk_orphans,
+    "fk_cascade_delete": quality.fk_cascade_delete,
+    "league_users_flat": league.league_users_flat,
+    "raw_snapshot_store": league.raw_snapshot_store,
+    "transactions_flat": league.transactions_flat,
+    "backfill_history": backfill.backfill_history,
 }
 
 

@@ -506,13 +506,16 @@ LEAGUE_ROSTERS_FLAT_SQL = f"""WITH {_ROSTERS}
 SELECT * FROM rosters
 """
 
-ROSTER_SLOTS_LONG_SQL = f"""WITH {_ROSTERS},
-slots AS (
-  SELECT league_id, season, roster_id, 'starters' AS slot, unnest(list_distinct(starters)) AS player_id, owner_id FROM rosters
-  UNION ALL SELECT league_id, season, roster_id, 'players', unnest(list_distinct(players)), owner_id FROM rosters
-  UNION ALL SELECT league_id, season, roster_id, 'taxi', unnest(list_distinct(taxi)), owner_id FROM rosters
-  UNION ALL SELECT league_id, season, roster_id, 'reserve', unnest(list_distinct(reserve)), owner_id FROM rosters)
-SELECT * FROM slots WHERE player_id <> '0'
+_SLOTS = """
+  SELECT * FROM (
+    SELECT league_id, season, roster_id, 'starters' AS slot, unnest(list_distinct(starters)) AS player_id, owner_id FROM rosters
+    UNION ALL SELECT league_id, season, roster_id, 'players', unnest(list_distinct(players)), owner_id FROM rosters
+    UNION ALL SELECT league_id, season, roster_id, 'taxi', unnest(list_distinct(taxi)), owner_id FROM rosters
+    UNION ALL SELECT league_id, season, roster_id, 'reserve', unnest(list_distinct(reserve)), owner_id FROM rosters) u
+  WHERE player_id <> '0'"""
+
+ROSTER_SLOTS_LONG_SQL = f"""WITH {_ROSTERS}
+{_SLOTS}
 """
 
 ROSTER_OWNERSHIP_SQL = f"""WITH {_ROSTERS},
@@ -557,6 +560,105 @@ SELECT league_id, ts, count(DISTINCT tx_id) AS n_tx FROM tx
 GROUP BY league_id, ts HAVING count(DISTINCT tx_id) > 1
 """
 
+_KICKOFF = """(SELECT min(kickoff) FROM game_schedule
+               WHERE season * 100 + week = {period})"""
+
+SCORE_BASELINE_INTERVAL_SQL = f"""{_FEATURES},
+target AS (SELECT {LATEST_PERIOD_SQL} AS p),
+rows_ AS (
+  SELECT season, week, player_id, coalesce(rolling_fp3, 0.0) AS p50 FROM feats
+  WHERE season * 100 + week = (SELECT p FROM target))
+SELECT 'season#' || season || '#week#' || week AS pk, 'player#' || player_id AS sk, p50,
+       p50 - 4.0 AS lo, p50 + 4.0 AS hi,
+       {_KICKOFF.format(period="(SELECT p FROM target)")} + INTERVAL 6 HOURS AS valid_until
+FROM rows_
+"""
+
+PRED_CACHE_UPSERT_SQL = f"""WITH batch AS ({SCORE_BASELINE_INTERVAL_SQL}),
+cache AS (SELECT DISTINCT pk, sk, p50, lo, hi, valid_until FROM pred_cache)
+SELECT * FROM cache c WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.pk = c.pk AND b.sk = c.sk)
+UNION ALL
+SELECT pk, sk, p50, lo, hi, valid_until FROM batch
+"""
+
+TTL_ACTIVE_PREDICTIONS_SQL = f"""WITH {_CACHE},
+latest AS (SELECT max(season * 100 + week) AS p FROM cache WHERE season IS NOT NULL)
+SELECT pk, sk, p50, lo, hi, valid_until FROM cache
+WHERE valid_until > {_KICKOFF.format(period="(SELECT p FROM latest)")}
+"""
+
+_REFS = f"""{_WITH_FACTS}, {_ROSTERS},
+dim AS ({PLAYERS_DIM_SQL.split(_WITH_FACTS, 1)[1]}),
+refs AS (
+  SELECT 'rosters' AS source, player_id FROM (
+    SELECT unnest(list_concat(starters, players, taxi, reserve)) AS player_id FROM rosters) x
+  WHERE player_id <> '0'
+  UNION ALL
+  SELECT 'pred_cache', replace(sk, 'player#', '') FROM pred_cache)"""
+
+FK_ORPHANS_SQL = f"""{_REFS}
+SELECT source, player_id, count(*) AS n FROM refs
+WHERE player_id NOT IN (SELECT player_id FROM dim)
+GROUP BY source, player_id
+"""
+
+FK_CASCADE_DELETE_SQL = f"""{_WITH_FACTS}, {_ROSTERS},
+last AS (SELECT player_id, max(season) AS s FROM facts GROUP BY player_id),
+doomed AS (SELECT player_id FROM last WHERE s < (SELECT max(season) FROM facts) - 2),
+slots AS ({_SLOTS})
+SELECT 'rosters' AS kind,
+       league_id || '|' || season || '|' || roster_id || '|' || slot || '|' || player_id AS key
+FROM slots WHERE player_id NOT IN (SELECT player_id FROM doomed)
+UNION ALL
+SELECT 'pred_cache', pk || '|' || sk FROM pred_cache
+WHERE replace(sk, 'player#', '') NOT IN (SELECT player_id FROM doomed)
+"""
+
+LEAGUE_USERS_FLAT_SQL = """
+SELECT league_id, user_id, display_name, team_name, is_owner FROM (
+  SELECT s.league_id, json_extract_string(e, '$.user_id') AS user_id,
+         json_extract_string(e, '$.display_name') AS display_name,
+         json_extract_string(e, '$.metadata.team_name') AS team_name,
+         json_extract(e, '$.is_owner')::BOOLEAN AS is_owner,
+         row_number() OVER (PARTITION BY s.league_id, json_extract_string(e, '$.user_id')
+                            ORDER BY s.fetched_at DESC, s.snapshot_id DESC) AS rn
+  FROM (SELECT *, unnest(json_extract(body, '$[*]')) AS e FROM league_snapshots
+        WHERE endpoint = 'users' AND json_valid(body) AND json_type(body) = 'ARRAY') s) x
+WHERE rn = 1
+"""
+
+RAW_SNAPSHOT_STORE_SQL = """
+SELECT league_id, season, week, endpoint, fetched_at, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season, week, endpoint
+                               ORDER BY fetched_at DESC, snapshot_id DESC) AS rn
+  FROM league_snapshots) x
+WHERE rn = 1
+"""
+
+TRANSACTIONS_FLAT_SQL = """
+SELECT league_id, tx_id, week, type, status, ts, payload FROM (
+  SELECT s.league_id, json_extract_string(e, '$.transaction_id') AS tx_id, s.week,
+         json_extract_string(e, '$.type') AS type, json_extract_string(e, '$.status') AS status,
+         make_timestamp(coalesce(nullif(json_extract(e, '$.status_updated')::BIGINT, 0),
+                                 json_extract(e, '$.created')::BIGINT) * 1000) AS ts,
+         e::VARCHAR AS payload,
+         row_number() OVER (PARTITION BY s.league_id, json_extract_string(e, '$.transaction_id')
+                            ORDER BY s.fetched_at DESC, s.snapshot_id DESC) AS rn
+  FROM (SELECT *, unnest(json_extract(body, '$[*]')) AS e FROM league_snapshots
+        WHERE endpoint = 'transactions' AND json_valid(body) AND json_type(body) = 'ARRAY') s) x
+WHERE rn = 1
+"""
+
+BACKFILL_HISTORY_SQL = f"""WITH sched AS ({SCHEDULE_LONG_SQL}),
+weekly AS (
+  SELECT season, count(*) AS weekly,
+         count(DISTINCT CASE WHEN player_name IS NOT NULL THEN player_id END) AS players
+  FROM player_weeks GROUP BY season),
+s AS (SELECT season, count(*) AS schedule FROM sched GROUP BY season)
+SELECT w.season, w.weekly, w.players, coalesce(s.schedule, 0) AS schedule
+FROM weekly w LEFT JOIN s ON w.season = s.season
+"""
+
 BY_QUERY = {
     "conform_player_weeks": CONFORMED_FACTS_SQL,
     "lag_team_change": LAG_TEAM_CHANGE_SQL,
@@ -599,4 +701,13 @@ BY_QUERY = {
     "roster_ownership": ROSTER_OWNERSHIP_SQL,
     "matchups_flat": MATCHUPS_FLAT_SQL,
     "transaction_ts_collisions": TRANSACTION_TS_COLLISIONS_SQL,
+    "score_baseline_interval": SCORE_BASELINE_INTERVAL_SQL,
+    "pred_cache_upsert": PRED_CACHE_UPSERT_SQL,
+    "ttl_active_predictions": TTL_ACTIVE_PREDICTIONS_SQL,
+    "fk_orphans": FK_ORPHANS_SQL,
+    "fk_cascade_delete": FK_CASCADE_DELETE_SQL,
+    "league_users_flat": LEAGUE_USERS_FLAT_SQL,
+    "raw_snapshot_store": RAW_SNAPSHOT_STORE_SQL,
+    "transactions_flat": TRANSACTIONS_FLAT_SQL,
+    "backfill_history": BACKFILL_HISTORY_SQL,
 }
