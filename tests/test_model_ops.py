@@ -106,3 +106,32 @@ def test_promote_keeps_demoted_weeks(spark):
     got = {r["model_id"]: (r["is_prod"], r["prod_season"], r["prod_week"])
            for r in promote_latest(reg, 2025, 7).collect()}
     assert got == {"xgb-1-a": (False, 2024, 3), "xgb-2-b": (True, 2025, 7)}
+
+
+def test_approximate_queries_within_their_bounds(spark, data_dir):
+    import os
+
+    from weekcast.plans import common, facts, league, model
+
+    root = os.path.join(data_dir, "sf0.01")
+    exact = {r["position"]: sorted(x for x in r["ys"])
+             for r in common.facts(spark, root).where(F.col("fantasy_points_ppr").isNotNull())
+             .groupBy("position").agg(F.collect_list("fantasy_points_ppr").alias("ys")).collect()}
+    for r in facts.points_quantiles_approx(spark, root).collect():
+        ys = exact[r["position"]]
+        assert r["n"] == len(ys)
+        for q, col in [(0.1, "p10"), (0.5, "p50"), (0.9, "p90")]:
+            rank = sum(y <= r[col] for y in ys)
+            lo_rank = sum(y < r[col] for y in ys)
+            assert lo_rank - 0.01 * len(ys) <= q * len(ys) <= rank + 0.01 * len(ys)
+    rost = league.league_rosters_flat(spark, root)
+    players = (rost.select("season", F.explode("players").alias("p")).where(F.col("p") != "0")
+               .groupBy("season").agg(F.count_distinct("p").alias("exact")))
+    got = league.approx_rostered_players(spark, root).join(players, "season").collect()
+    assert got and all(abs(r["players_est"] - r["exact"]) <= 0.05 * r["exact"] for r in got)
+    exact_q = model.conformal_radius_baseline(spark, root).first()
+    approx_q = model.conformal_radius_approx(spark, root).first()
+    assert approx_q["n"] == exact_q["n"]
+    res = [abs(r["residual"]) for r in model._baseline_oof(spark, root).select("residual").collect()]
+    lo, hi = np.quantile(res, 0.849), np.quantile(res, 0.851)
+    assert lo - 1e-9 <= approx_q["q_alpha"] <= hi + 1e-9

@@ -69,6 +69,10 @@ WHERE rn = 1
 """
 
 _WITH_FACTS = f"WITH facts AS ({CONFORMED_FACTS_SQL})"
+
+STREAMED_FACTS_SQL = f"""{_WITH_FACTS}
+SELECT season, week, player_id, fantasy_points_ppr, loaded_at FROM facts
+"""
 _W = "(PARTITION BY player_id ORDER BY season, week)"
 
 LATEST_PERIOD_SQL = "(SELECT max(season * 100 + week) FROM facts)"
@@ -710,4 +714,9 @@ BY_QUERY = {
     "raw_snapshot_store": RAW_SNAPSHOT_STORE_SQL,
     "transactions_flat": TRANSACTIONS_FLAT_SQL,
     "backfill_history": BACKFILL_HISTORY_SQL,
+    # Jobs and streams end at the batch tables.
+    "sync_league_index": LEAGUE_ROSTERS_FLAT_SQL,
+    "sync_league_week": MATCHUPS_FLAT_SQL,
+    "stream_league_week": MATCHUPS_FLAT_SQL,
+    "stream_player_weeks": STREAMED_FACTS_SQL,
 }
