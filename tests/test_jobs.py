@@ -108,3 +108,14 @@ def test_identity_job_updates_only_ext_id(spark, small, scratch_dir):
 def test_roster_slots_skip_empty_slot(spark, small):
     slots = L.roster_slots_long(league.rosters(spark, small))
     assert slots.where(F.col("player_id") == "0").count() == 0
+
+
+def test_week_scope_leaves_lag_features_at_first_row(spark, small):
+    s, w = common.resolve_period(spark, small, None, None)
+    games, dvp = read_table(spark, small, "game_schedule"), read_table(spark, small, "pos_defense")
+    rows = features.features_for_week(common.facts(spark, small), games, dvp, s, w, scope="week").collect()
+    assert rows
+    assert all(r["team_change"] == 1.0 and r["dnp_prev"] == 1.0 and r["rolling_fp3"] is None
+               for r in rows)
+    with pytest.raises(ValueError, match="scope"):
+        features.features_for_week(common.facts(spark, small), games, dvp, s, w, scope="month")

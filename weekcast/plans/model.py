@@ -10,6 +10,7 @@ q_alpha (their 85% quantile) of a symmetric interval p50 +- q_alpha.
 from __future__ import annotations
 
 import json
+import math
 import secrets
 import time
 
@@ -70,6 +71,21 @@ def fold_metrics(oof: DataFrame) -> DataFrame:
             .select(F.col("fold").cast("int"), "n_val", "mae"))
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_input(rows: DataFrame) -> DataFrame:
+    """Cache training rows in partitions of about ROWS_PER_FIT_PARTITION
+    rows: boosting runs many small jobs over its input, and partitions sized
+    to the data (not to the shuffle setting) keep each job's task count in
+    proportion to the work."""
+    n = rows.count()
+    parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
+    fitted = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted.count()
+    return fitted
+
+
 def fold_jobs(rows: DataFrame, learner, features: list[str]) -> list:
     """One fit-and-predict job per usable fold (a model fitted on the other
     folds predicts the fold)."""
@@ -95,7 +111,7 @@ def pooled(parts: list[DataFrame], rows: DataFrame) -> DataFrame:
 def cross_validate(rows: DataFrame, learner, features: list[str]) -> DataFrame:
     """Out-of-fold predictions: every row of a usable fold predicted by a
     model fitted on the other folds.  Fits run concurrently."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = fit_input(rows)
     return pooled(fit_many(fold_jobs(rows, learner, features)), rows)
 
 
@@ -170,7 +186,7 @@ def run_train_cvplus(spark: SparkSession, design: DataFrame, store: str, learner
     ``store/model_registry``.  Exits with reason no_training_data when the
     design matrix is empty."""
     learner = learner or BoostedTrees()
-    rows = with_folds(design).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = fit_input(with_folds(design))
     if rows.isEmpty():
         return {"ok": False, "reason": "no_training_data"}
     features = feature_names(rows)
@@ -224,7 +240,7 @@ def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
     for s in seasons[1:]:
         train = with_folds(design.where(F.col("season") < s))
         test = design.where(F.col("season") == s)
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        train = fit_input(train)
         final_trees = getattr(learner, "final_trees", None)
         done = fit_many(fold_jobs(train, learner, features)
                         + [lambda: learner.fit(train, features, n_trees=final_trees)])
