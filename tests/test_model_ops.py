@@ -135,3 +135,11 @@ def test_approximate_queries_within_their_bounds(spark, data_dir):
     res = [abs(r["residual"]) for r in model._baseline_oof(spark, root).select("residual").collect()]
     lo, hi = np.quantile(res, 0.849), np.quantile(res, 0.851)
     assert lo - 1e-9 <= approx_q["q_alpha"] <= hi + 1e-9
+
+
+def test_exact_quantile_with_a_dominant_value(spark):
+    values = [1.0] + [2.0] * 999 + [0.5, 3.0]
+    df = spark.createDataFrame([(v,) for v in values], "r double")
+    for q in (0.0, 0.001, 0.5, 1.0):
+        n, got = exact_quantile(df, "r", q, small=10)
+        assert got == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
