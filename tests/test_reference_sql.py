@@ -72,6 +72,9 @@ PLANS = {
     "raw_snapshot_store": league.raw_snapshot_store,
     "transactions_flat": league.transactions_flat,
     "backfill_history": backfill.backfill_history,
+    "line_movement": serving.line_movement,
+    "matchup_results": league.matchup_results,
+    "league_standings": league.league_standings,
     "sync_league_index": league.sync_league_index,
     "sync_league_week": league.sync_league_week,
     "stream_league_week": streams.stream_league_week,

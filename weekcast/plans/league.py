@@ -158,3 +158,30 @@ def sync_league_week(spark: SparkSession, root: str, store: str | None = None) -
     store = store or fresh_store(spark, "league-week")
     run_sync_league_week(spark, snapshots(spark, root), store)
     return stored_table(spark, store, "matchups", MATCHUP_COLUMNS)
+
+
+def matchup_results(spark: SparkSession, root: str) -> DataFrame:
+    """Head-to-head results per league week: for each (league, season, week,
+    matchup) with exactly two rosters, each roster's points, the opponent's
+    points and the outcome (W, L or T).  Rosters without an opponent (null
+    matchup_id) are left out."""
+    m = L.matchups_flat(snapshots(spark, root)).where(F.col("matchup_id").isNotNull())
+    key = ["league_id", "season", "week", "matchup_id"]
+    per = m.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"), F.sum("points").alias("__total"))
+    joined = m.join(per.where(F.col("__n") == 2), key)
+    opp = F.col("__total") - F.col("points")
+    outcome = (F.when(F.col("points") > opp, "W").when(F.col("points") < opp, "L")
+               .when(F.col("points") == opp, "T"))
+    return joined.select(*key, "roster_id", "points", opp.alias("opp_points"),
+                         outcome.alias("outcome"))
+
+
+def league_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Season record per roster from head-to-head results: wins, losses,
+    ties, points for and against."""
+    r = matchup_results(spark, root)
+    return r.groupBy("league_id", "season", "roster_id").agg(
+        F.count_if(F.col("outcome") == "W").alias("wins"),
+        F.count_if(F.col("outcome") == "L").alias("losses"),
+        F.count_if(F.col("outcome") == "T").alias("ties"),
+        F.sum("points").alias("points_for"), F.sum("opp_points").alias("points_against"))

@@ -663,6 +663,50 @@ SELECT w.season, w.weekly, w.players, coalesce(s.schedule, 0) AS schedule
 FROM weekly w LEFT JOIN s ON w.season = s.season
 """
 
+LINE_MOVEMENT_SQL = """
+WITH lines AS (SELECT DISTINCT season, week, game_id, team, opp, spread, moneyline, total, updated_at
+               FROM odds_lines),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY season, week, game_id, team
+                               ORDER BY updated_at, spread NULLS FIRST, moneyline NULLS FIRST) AS f,
+            row_number() OVER (PARTITION BY season, week, game_id, team
+                               ORDER BY updated_at DESC, spread DESC NULLS LAST,
+                                        moneyline DESC NULLS LAST) AS l
+  FROM lines)
+SELECT season, week, game_id, team,
+       max(spread) FILTER (WHERE f = 1) AS open_spread, max(spread) FILTER (WHERE l = 1) AS spread,
+       max(moneyline) FILTER (WHERE f = 1) AS open_moneyline,
+       max(moneyline) FILTER (WHERE l = 1) AS moneyline, count(*) AS n_updates,
+       max(spread) FILTER (WHERE l = 1) - max(spread) FILTER (WHERE f = 1) AS spread_move
+FROM ranked GROUP BY season, week, game_id, team
+"""
+
+_RESULTS = f"""WITH m AS ({MATCHUPS_FLAT_SQL}),
+pairs AS (
+  SELECT league_id, season, week, matchup_id, count(*) AS n, sum(points) AS total
+  FROM m WHERE matchup_id IS NOT NULL GROUP BY league_id, season, week, matchup_id),
+results AS (
+  SELECT m.league_id, m.season, m.week, m.matchup_id, m.roster_id, m.points,
+         p.total - m.points AS opp_points,
+         CASE WHEN m.points > p.total - m.points THEN 'W'
+              WHEN m.points < p.total - m.points THEN 'L'
+              WHEN m.points = p.total - m.points THEN 'T' END AS outcome
+  FROM m JOIN pairs p ON m.league_id = p.league_id AND m.season = p.season AND m.week = p.week
+                     AND m.matchup_id = p.matchup_id
+  WHERE p.n = 2)"""
+
+MATCHUP_RESULTS_SQL = f"""{_RESULTS}
+SELECT * FROM results
+"""
+
+LEAGUE_STANDINGS_SQL = f"""{_RESULTS}
+SELECT league_id, season, roster_id, count(*) FILTER (WHERE outcome = 'W') AS wins,
+       count(*) FILTER (WHERE outcome = 'L') AS losses,
+       count(*) FILTER (WHERE outcome = 'T') AS ties,
+       sum(points) AS points_for, sum(opp_points) AS points_against
+FROM results GROUP BY league_id, season, roster_id
+"""
+
 BY_QUERY = {
     "conform_player_weeks": CONFORMED_FACTS_SQL,
     "lag_team_change": LAG_TEAM_CHANGE_SQL,
@@ -714,6 +758,9 @@ BY_QUERY = {
     "raw_snapshot_store": RAW_SNAPSHOT_STORE_SQL,
     "transactions_flat": TRANSACTIONS_FLAT_SQL,
     "backfill_history": BACKFILL_HISTORY_SQL,
+    "line_movement": LINE_MOVEMENT_SQL,
+    "matchup_results": MATCHUP_RESULTS_SQL,
+    "league_standings": LEAGUE_STANDINGS_SQL,
     # Jobs and streams end at the batch tables.
     "sync_league_index": LEAGUE_ROSTERS_FLAT_SQL,
     "sync_league_week": MATCHUPS_FLAT_SQL,

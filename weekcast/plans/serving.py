@@ -331,3 +331,20 @@ def week_view(spark: SparkSession, root: str, season: int | None = None, week: i
            .join(preds, player_key(F.col("player_id")) == F.col("sk"), "left"))
     return out.select("league_id", "roster_id", "owner_id", "player_id", "starter", "name",
                       "position", "team", "opp", "home", "p50", "lo", "hi")
+
+
+def line_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Opening and current line per (season, week, game_id, team): spread
+    and moneyline of the earliest and latest update, the number of distinct
+    updates and the spread's move.  Grouped maxima by time aggregate before
+    the shuffle, so a game with many updates costs one row per task."""
+    lines = read_table(spark, root, "odds_lines").select(*ODDS_COLUMNS).distinct()
+    first = F.min_by(F.struct("spread", "moneyline"), F.struct("updated_at", "spread", "moneyline"))
+    last = F.max_by(F.struct("spread", "moneyline"), F.struct("updated_at", "spread", "moneyline"))
+    agg = lines.groupBy("season", "week", "game_id", "team").agg(
+        first.alias("o"), last.alias("c"), F.count(F.lit(1)).alias("n_updates"))
+    return agg.select("season", "week", "game_id", "team",
+                      F.col("o.spread").alias("open_spread"), F.col("c.spread").alias("spread"),
+                      F.col("o.moneyline").alias("open_moneyline"),
+                      F.col("c.moneyline").alias("moneyline"), "n_updates",
+                      (F.col("c.spread") - F.col("o.spread")).alias("spread_move"))
