@@ -33,6 +33,10 @@ TRANSACTION_KEY = ["league_id", "tx_id"]
 RAW_KEY = ["league_id", "season", "week", "endpoint"]
 
 ROSTER_ARRAYS = ["starters", "players", "taxi", "reserve"]
+
+# Hash buckets of league_id for stored tables keyed without a season, so an
+# upsert rewrites only the buckets its leagues fall in.
+LEAGUE_BUCKETS = 64
 EMPTY_SLOT = "0"
 
 

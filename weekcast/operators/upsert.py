@@ -58,15 +58,26 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+BUCKET_COLUMN = "_bucket"
+
+
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                      version: Sequence[str] | None = None,
-                     partition_by: Sequence[str] | None = None) -> int:
+                     partition_by: Sequence[str] | None = None,
+                     buckets: tuple[Sequence[str], int] | None = None) -> int:
     """Upsert ``batch`` into the parquet table at ``path``.
 
     An empty batch writes nothing.  With ``partition_by`` only the partitions
     the batch touches are read, merged and rewritten (dynamic partition
-    overwrite).  Returns the number of batch rows applied.
+    overwrite).  ``buckets=(columns, n)`` adds a hash-bucket partition
+    column ``_bucket`` over ``columns`` (a subset of the key), so tables
+    without a natural partition key are also rewritten only where a batch
+    lands.  Returns the number of batch rows applied.
     """
+    if buckets is not None:
+        cols, n_buckets = buckets
+        batch = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int"))
+        partition_by = list(partition_by or []) + [BUCKET_COLUMN]
     batch = batch.persist()
     try:
         n = batch.count()

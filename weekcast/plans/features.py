@@ -61,8 +61,10 @@ def features_for_week(facts: DataFrame, games: DataFrame, pos_defense: DataFrame
         return _finish(history_features(only), games, pos_defense, FEATURE_COLUMNS)
     if scope != "history":
         raise ValueError(f"scope must be 'history' or 'week', not {scope!r}")
-    upto = facts.where((F.col("season") < season)
-                       | ((F.col("season") == season) & (F.col("week") <= week)))
+    # The plain season bound prunes season partitions and row groups; the
+    # second condition trims the target season to weeks up to the target.
+    upto = facts.where((F.col("season") <= season)
+                       & ((F.col("season") < season) | (F.col("week") <= week)))
     active = upto.where((F.col("season") == season) & (F.col("week") == week)).select("player_id")
     hist = upto.join(active, "player_id", "left_semi")
     feats = history_features(hist).where((F.col("season") == season) & (F.col("week") == week))

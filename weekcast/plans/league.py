@@ -123,7 +123,8 @@ def run_sync_league_index(spark: SparkSession, docs: DataFrame, store: str) -> d
     report["leagues"] = merge_into_table(spark, f"{store}/leagues", L.league_rows(docs),
                                          L.LEAGUE_KEY, L.VERSION, partition_by=["season"])
     report["league_users"] = merge_into_table(spark, f"{store}/league_users", L.user_rows(docs),
-                                              L.USER_KEY, L.VERSION)
+                                              L.USER_KEY, L.VERSION,
+                                              buckets=(["league_id"], L.LEAGUE_BUCKETS))
     report["league_rosters"] = merge_into_table(spark, f"{store}/league_rosters", L.roster_rows(docs),
                                                 L.ROSTER_KEY, L.VERSION, partition_by=["season"])
     return report
@@ -138,7 +139,8 @@ def run_sync_league_week(spark: SparkSession, docs: DataFrame, store: str) -> di
     report["matchups"] = merge_into_table(spark, f"{store}/matchups", L.matchup_rows(docs),
                                           L.MATCHUP_KEY, L.VERSION, partition_by=["season"])
     report["transactions"] = merge_into_table(spark, f"{store}/transactions",
-                                              L.transaction_rows(docs), L.TRANSACTION_KEY, L.VERSION)
+                                              L.transaction_rows(docs), L.TRANSACTION_KEY, L.VERSION,
+                                              buckets=(["league_id"], L.LEAGUE_BUCKETS))
     return report
 
 

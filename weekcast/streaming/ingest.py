@@ -55,7 +55,7 @@ def apply_league_week(spark: SparkSession, batch: DataFrame, store: str) -> None
     merge_into_table(spark, f"{store}/matchups", L.matchup_rows(docs), L.MATCHUP_KEY, L.VERSION,
                      partition_by=["season"])
     merge_into_table(spark, f"{store}/transactions", L.transaction_rows(docs), L.TRANSACTION_KEY,
-                     L.VERSION)
+                     L.VERSION, buckets=(["league_id"], L.LEAGUE_BUCKETS))
 
 
 def run_stream(spark: SparkSession, source: str, store: str, apply,
