@@ -707,6 +707,51 @@ SELECT league_id, season, roster_id, count(*) FILTER (WHERE outcome = 'W') AS wi
 FROM results GROUP BY league_id, season, roster_id
 """
 
+_LATEST_CACHED = f"""{_WITH_FACTS}, {_CACHE}, {_ROSTERS},
+dim AS ({PLAYERS_DIM_SQL.split(_WITH_FACTS, 1)[1]}),
+target AS (SELECT max(season * 100 + week) AS p FROM cache WHERE season IS NOT NULL),
+tkey AS (SELECT 'season#' || (p // 100) || '#week#' || (p % 100) AS pk, p // 100 AS s, p % 100 AS w
+         FROM target)"""
+
+WAIVER_EVOR_SQL = f"""{_LATEST_CACHED},
+preds AS (SELECT player_id, max(p50) AS p50 FROM cache
+          WHERE pk = (SELECT pk FROM tkey) GROUP BY player_id),
+season_rosters AS (SELECT * FROM rosters WHERE season = (SELECT s FROM tkey)),
+leagues AS (SELECT DISTINCT league_id FROM season_rosters),
+owned AS (SELECT DISTINCT league_id, player_id FROM (
+            SELECT league_id, unnest(players) AS player_id FROM season_rosters) x
+          WHERE player_id <> '0'),
+free AS (
+  SELECT l.league_id, p.player_id, d.position, p.p50
+  FROM leagues l CROSS JOIN preds p LEFT JOIN dim d ON p.player_id = d.player_id
+  WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.league_id = l.league_id
+                                            AND o.player_id = p.player_id))
+SELECT league_id, player_id, position, p50,
+       p50 - nth_value(p50, 3) OVER (PARTITION BY league_id, position ORDER BY p50 DESC
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS evor
+FROM free
+"""
+
+WEEK_VIEW_SQL = f"""{_LATEST_CACHED},
+sched AS ({SCHEDULE_LONG_SQL}),
+as_of AS (SELECT min(kickoff) AS t FROM game_schedule
+          WHERE season = (SELECT s FROM tkey) AND week = (SELECT w FROM tkey)),
+members AS (
+  SELECT league_id, roster_id, owner_id, player_id, list_contains(starters, player_id) AS starter
+  FROM (SELECT league_id, roster_id, owner_id, starters, unnest(list_distinct(players)) AS player_id
+        FROM rosters WHERE season = (SELECT s FROM tkey)) x
+  WHERE player_id <> '0'),
+preds AS (SELECT sk, p50, lo, hi FROM cache
+          WHERE pk = (SELECT pk FROM tkey) AND valid_until > (SELECT t FROM as_of))
+SELECT m.league_id, m.roster_id, m.owner_id, m.player_id, m.starter, d.name, d.position, d.team,
+       s.opp, s.home, p.p50, p.lo, p.hi
+FROM members m
+LEFT JOIN dim d ON m.player_id = d.player_id
+LEFT JOIN sched s ON s.season = (SELECT s FROM tkey) AND s.week = (SELECT w FROM tkey)
+                 AND s.team = d.team
+LEFT JOIN preds p ON p.sk = 'player#' || m.player_id
+"""
+
 BY_QUERY = {
     "conform_player_weeks": CONFORMED_FACTS_SQL,
     "lag_team_change": LAG_TEAM_CHANGE_SQL,
@@ -758,6 +803,8 @@ BY_QUERY = {
     "raw_snapshot_store": RAW_SNAPSHOT_STORE_SQL,
     "transactions_flat": TRANSACTIONS_FLAT_SQL,
     "backfill_history": BACKFILL_HISTORY_SQL,
+    "waiver_evor": WAIVER_EVOR_SQL,
+    "week_view": WEEK_VIEW_SQL,
     "line_movement": LINE_MOVEMENT_SQL,
     "matchup_results": MATCHUP_RESULTS_SQL,
     "league_standings": LEAGUE_STANDINGS_SQL,
