@@ -36,6 +36,8 @@ def norm(v):
         return v.astimezone(timezone.utc).timestamp()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if hasattr(v, "__float__") and not isinstance(v, str):
         return float(v) + 0.0
     return v

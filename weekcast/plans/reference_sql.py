@@ -752,6 +752,43 @@ LEFT JOIN sched s ON s.season = (SELECT s FROM tkey) AND s.week = (SELECT w FROM
 LEFT JOIN preds p ON p.sk = 'player#' || m.player_id
 """
 
+LEAGUES_FLAT_SQL = """
+SELECT league_id, season, name, total_rosters, scoring_settings, roster_settings FROM (
+  SELECT league_id, season, json_extract_string(body, '$.name') AS name,
+         json_extract(body, '$.total_rosters')::INT AS total_rosters,
+         CASE WHEN json_type(body, '$.scoring_settings') = 'OBJECT'
+              THEN json_extract(body, '$.scoring_settings')::MAP(VARCHAR, DOUBLE) END AS scoring_settings,
+         CASE WHEN json_type(body, '$.roster_settings') = 'OBJECT'
+              THEN json_extract(body, '$.roster_settings')::MAP(VARCHAR, DOUBLE) END AS roster_settings,
+         row_number() OVER (PARTITION BY league_id, season
+                            ORDER BY fetched_at DESC, snapshot_id DESC) AS rn
+  FROM league_snapshots
+  WHERE endpoint = 'league' AND json_valid(body) AND json_type(body) = 'OBJECT') x
+WHERE rn = 1
+"""
+
+REINDEX_TO_MODEL_FEATURES_SQL = f"""{_FEATURES}
+SELECT season, week, player_id, rolling_fp3::DOUBLE AS rolling_fp3, dnp_prev::DOUBLE AS dnp_prev,
+       home::DOUBLE AS home
+FROM feats WHERE season * 100 + week = {LATEST_PERIOD_SQL}
+"""
+
+# Scoring with the selected registry model, which has no stored artifact in
+# the landed tables: the trailing-mean baseline with the model's radius.
+SCORE_WEEK_SQL = f"""{_FEATURES},
+chosen AS ({SELECT_MODEL_SQL}),
+radius AS (SELECT coalesce(json_extract(r.metrics, '$.q_alpha')::DOUBLE, 4.0) AS q
+           FROM model_registry r JOIN chosen c ON r.model_id = c.model_id),
+target AS (SELECT {LATEST_PERIOD_SQL} AS p),
+rows_ AS (
+  SELECT season, week, player_id, coalesce(rolling_fp3, 0.0) AS p50 FROM feats
+  WHERE season * 100 + week = (SELECT p FROM target))
+SELECT 'season#' || season || '#week#' || week AS pk, 'player#' || player_id AS sk, p50,
+       p50 - (SELECT q FROM radius) AS lo, p50 + (SELECT q FROM radius) AS hi,
+       {_KICKOFF.format(period="(SELECT p FROM target)")} + INTERVAL 6 HOURS AS valid_until
+FROM rows_
+"""
+
 BY_QUERY = {
     "conform_player_weeks": CONFORMED_FACTS_SQL,
     "lag_team_change": LAG_TEAM_CHANGE_SQL,
@@ -803,6 +840,9 @@ BY_QUERY = {
     "raw_snapshot_store": RAW_SNAPSHOT_STORE_SQL,
     "transactions_flat": TRANSACTIONS_FLAT_SQL,
     "backfill_history": BACKFILL_HISTORY_SQL,
+    "leagues_flat": LEAGUES_FLAT_SQL,
+    "reindex_to_model_features": REINDEX_TO_MODEL_FEATURES_SQL,
+    "score_week": SCORE_WEEK_SQL,
     "waiver_evor": WAIVER_EVOR_SQL,
     "week_view": WEEK_VIEW_SQL,
     "line_movement": LINE_MOVEMENT_SQL,
