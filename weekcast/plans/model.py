@@ -59,10 +59,18 @@ def feature_names(design: DataFrame) -> list[str]:
 
 
 def with_folds(design: DataFrame, k: int = 5) -> DataFrame:
-    """Attach the time block of each row's period (the period table is
-    bounded by the calendar and broadcast)."""
-    folds = time_folds_of(design.select("season", "week"), k=k)
-    return design.join(F.broadcast(folds), ["season", "week"])
+    """Rows of usable folds with their time block.
+
+    Folds come from the per-period row counts (one aggregation, partial
+    before the shuffle); the period -> fold map is bounded by the calendar
+    and broadcast back onto the rows, so the rows are read once more and
+    never grouped.  Rows of a fold without a complement are dropped, as no
+    model could predict them."""
+    periods = design.groupBy("season", "week").agg(F.count(F.lit(1)).alias("__rows"))
+    folds = time_folds_of(periods, k=k)
+    usable = usable_folds(periods.join(folds, ["season", "week"]), weight="__rows")
+    mapping = folds.join(usable.select("fold"), "fold")
+    return design.join(F.broadcast(mapping), ["season", "week"])
 
 
 def fold_metrics(oof: DataFrame) -> DataFrame:
@@ -128,9 +136,8 @@ def time_folds(spark: SparkSession, root: str) -> DataFrame:
 
 def _baseline_oof(spark: SparkSession, root: str) -> DataFrame:
     rows = with_folds(design_matrix(spark, root))
-    keep = usable_folds(rows).select("fold")
-    return (TrailingMean().fit(rows, []).transform(rows.join(F.broadcast(keep), "fold"))
-            .withColumn("residual", F.col("y") - F.col("p50")))
+    return TrailingMean().fit(rows, []).transform(rows).withColumn(
+        "residual", F.col("y") - F.col("p50"))
 
 
 def baseline_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
