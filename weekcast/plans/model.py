@@ -29,6 +29,8 @@ from weekcast.plans.features import features_history
 from weekcast.plans.stores import fresh_store
 
 ALPHA = 0.15
+# Interval radius when no out-of-fold residual exists.
+FALLBACK_RADIUS = 4.0
 TRAINING_MAX_WEEK = 18
 
 # Candidate model inputs in design-matrix order: engineered features, then
@@ -233,38 +235,45 @@ def train_cvplus(spark: SparkSession, root: str, store: str | None = None, learn
 
 
 def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
-                             store: str | None = None) -> DataFrame:
+                             store: str | None = None, max_workers: int = 32) -> DataFrame:
     """Season-origin backtest of a learner: for each season with earlier
     rows, fit on earlier seasons, take q from that training set's blocked
-    out-of-fold residuals, score the season.  One run row per origin (stage
-    backtest, metrics JSON) is appended to ``store/model_runs``."""
+    out-of-fold residuals, score the season.  The fits of all origins are
+    independent and run together.  One run row per origin (stage backtest,
+    metrics JSON) is appended to ``store/model_runs``."""
     store = store or fresh_store(spark, "backtest")
     learner = learner or BoostedTrees()
     design = design_matrix(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     features = feature_names(design)
     seasons = [r["season"] for r in design.select("season").distinct().orderBy("season").collect()]
-    out = []
+    final_trees = getattr(learner, "final_trees", None)
+    plans, jobs = [], []
     for s in seasons[1:]:
-        train = with_folds(design.where(F.col("season") < s))
-        test = design.where(F.col("season") == s)
-        train = fit_input(train)
-        final_trees = getattr(learner, "final_trees", None)
-        done = fit_many(fold_jobs(train, learner, features)
-                        + [lambda: learner.fit(train, features, n_trees=final_trees)])
-        model = done[-1]
-        oof = pooled(done[:-1], train)
+        train = fit_input(with_folds(design.where(F.col("season") < s)))
+        folds = fold_jobs(train, learner, features)
+        plans.append((s, train, len(jobs), len(folds)))
+        jobs += folds + [lambda t=train: learner.fit(t, features, n_trees=final_trees)]
+    done = fit_many(jobs, max_workers=max_workers)
+    out, runs = [], []
+    for s, train, start, n_folds in plans:
+        oof = pooled(done[start:start + n_folds], train)
+        model = done[start + n_folds]
         _, q = exact_quantile(oof.select(F.abs("residual").alias("r")), "r", 1.0 - ALPHA)
-        scored = model.transform(test)
+        q = FALLBACK_RADIUS if q is None else q
+        scored = model.transform(design.where(F.col("season") == s))
         m = scored.agg(F.count(F.lit(1)).alias("n"),
                        F.avg(F.abs(F.col("y") - F.col("p50"))).alias("mae"),
                        F.avg(covered(F.col("y"), F.col("p50") - q, F.col("p50") + q)).alias("cov")).first()
-        out.append((s, train.count(), m["n"], m["mae"], m["cov"]))
-        metrics = {"season": s, "n_train": out[-1][1], "n": m["n"], "mae": m["mae"],
+        n_train = train.count()
+        out.append((s, n_train, m["n"], m["mae"], m["cov"]))
+        metrics = {"season": s, "n_train": n_train, "n": m["n"], "mae": m["mae"],
                    "coverage": m["cov"], "q_alpha": q}
-        run = spark.createDataFrame(
-            [(f"backtest-{s}-{new_model_id('run')}", s, None, "backtest", "finished", json.dumps(metrics))],
-            "run_id string, season int, week int, stage string, status string, metrics string")
-        merge_into_table(spark, f"{store}/model_runs", run, ["run_id"])
+        runs.append((f"backtest-{s}-{new_model_id('run')}", s, None, "backtest", "finished",
+                     json.dumps(metrics)))
         train.unpersist()
+    if runs:
+        merge_into_table(spark, f"{store}/model_runs", spark.createDataFrame(
+            runs, "run_id string, season int, week int, stage string, status string, metrics string"),
+            ["run_id"])
     design.unpersist()
     return spark.createDataFrame(out, "season int, n_train long, n long, mae double, coverage double")
