@@ -60,3 +60,13 @@ def test_backtest_learned_counts(spark, data_dir, scratch_dir):
         assert r["n"] == design.where(F.col("season") == r["season"]).count()
         assert 0.0 <= r["coverage"] <= 1.0
     assert spark.read.parquet(f"{scratch_dir}/model_runs").count() == len(out)
+
+
+def test_linear_backtest_counts(spark, data_dir, scratch_dir):
+    small = os.path.join(data_dir, "sf0.001")
+    out = model.backtest_rolling_linear(spark, small, store=scratch_dir).collect()
+    design = model.design_matrix(spark, small)
+    assert out
+    for r in out:
+        assert r["n_train"] == design.where(F.col("season") < r["season"]).count()
+        assert r["mae"] is None or (r["mae"] >= 0 and math.isfinite(r["mae"]))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators.evaluate import covered
 from weekcast.operators.folds import time_folds_of, usable_folds
-from weekcast.operators.learners import BoostedTrees, TrailingMean, fit_many
+from weekcast.operators.learners import BoostedTrees, Linear, TrailingMean, fit_many
 from weekcast.operators.quantiles import approx_quantile, exact_quantile, expanding_quantiles
 from weekcast.operators.upsert import merge_into_table
 from weekcast.plans import common
@@ -277,3 +277,10 @@ def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
             ["run_id"])
     design.unpersist()
     return spark.createDataFrame(out, "season int, n_train long, n long, mae double, coverage double")
+
+
+def backtest_rolling_linear(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The season-origin backtest with the linear learner: the same origins,
+    training rows, interval rule and report as the boosted-tree backtest, at
+    a cost of a few passes per origin."""
+    return backtest_rolling_learned(spark, root, learner=Linear(), store=store)
