@@ -143,3 +143,12 @@ def test_exact_quantile_with_a_dominant_value(spark):
     for q in (0.0, 0.001, 0.5, 1.0):
         n, got = exact_quantile(df, "r", q, small=10)
         assert got == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
+
+
+def test_exact_quantile_many_levels_with_ties(spark):
+    rng = random.Random(21)
+    values = [float(rng.randint(0, 40)) for _ in range(3000)] + [rng.uniform(0, 40) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "r double").repartition(3).cache()
+    for q in (0.0, 0.05, 0.5, 0.85, 0.999, 1.0):
+        _, got = exact_quantile(df, "r", q, small=50)
+        assert got == pytest.approx(float(np.quantile(values, q)), abs=1e-9)
