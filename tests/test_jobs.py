@@ -119,3 +119,12 @@ def test_week_scope_leaves_lag_features_at_first_row(spark, small):
                for r in rows)
     with pytest.raises(ValueError, match="scope"):
         features.features_for_week(common.facts(spark, small), games, dvp, s, w, scope="month")
+
+
+@pytest.mark.parametrize("season,week", [(2016, 1), (2020, 5), (2024, 18)])
+def test_week_build_equals_history_rows(spark, small, season, week):
+    one = features.build_features(spark, small, season, week)
+    hist = features.features_history(spark, small).where(
+        (F.col("season") == season) & (F.col("week") == week))
+    assert one.count() > 0
+    assert_same_rows(spark_rows(one), spark_rows(hist))
