@@ -173,12 +173,9 @@ def backtest_rolling_origin(spark: SparkSession, root: str) -> DataFrame:
     earlier periods: n_train, n, q_alpha, mae and coverage per origin."""
     rows = TrailingMean().fit(None, []).transform(design_matrix(spark, root)).withColumn(
         "r", F.abs(F.col("y") - F.col("p50")))
-    radius = expanding_quantiles(rows, ["season", "week"], "r", 1.0 - ALPHA)
-    scored = rows.join(F.broadcast(radius), ["season", "week"])
-    return scored.groupBy("season", "week").agg(
-        F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n"),
-        F.first("q_alpha").alias("q_alpha"), F.avg("r").alias("mae"),
-        F.avg(F.when(F.col("r") <= F.col("q_alpha"), 1.0).otherwise(0.0)).alias("coverage"))
+    report = expanding_quantiles(rows, ["season", "week"], "r", 1.0 - ALPHA, with_origin_stats=True)
+    return report.select("season", "week", "n_train", "n", "q_alpha",
+                         F.col("mean").alias("mae"), F.col("within").alias("coverage"))
 
 
 # ------------------------------------------------------------------- jobs
