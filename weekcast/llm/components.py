@@ -14,6 +14,14 @@ def _hooked(links: DataFrame, keep: str) -> DataFrame:
     return moved.unionByName(own).where("a != b").distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node on the left has one link, to a node never on the left."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("out")))
+    return ends.groupBy("node").agg(F.sum("out").alias("n"), F.min("out").alias("least")).where(
+        "n > 1 or (n = 1 and least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node with a link; component is its smallest node.
 
@@ -23,14 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     round's are written to the checkpoint folder.
     """
     stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
-        "a != b").distinct()
-    seen = None
-    while True:
+        "a != b").distinct().checkpoint()
+    while not _only_stars(stars):
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         stars = _hooked(_hooked(both, "b > a"), "true").checkpoint()
-        now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == seen:
-            break
-        seen = now
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         stars.select("b", "b").toDF("node", "component").distinct())

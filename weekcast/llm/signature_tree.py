@@ -61,8 +61,8 @@ def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 
 
 def join(sets: list[np.ndarray], percent: int,
-         groups: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links between positions that connect all similar sets with each other.
+         groups: np.ndarray | None = None) -> np.ndarray:
+    """A component number for each set, equal for all that links connect.
 
     Both sides of the join walk the same tree from the root.  A pair inside one
     component already needs no test, so a family of near copies costs about one
@@ -70,7 +70,6 @@ def join(sets: list[np.ndarray], percent: int,
     """
     levels = build(sets)
     root = np.arange(len(sets)) if groups is None else groups.copy()
-    links: list[tuple[int, int]] = []
 
     def walk(depth: int, a: np.ndarray, b: np.ndarray) -> None:
         for start in range(0, len(a), PAIRS_AT_ONCE):
@@ -99,7 +98,6 @@ def join(sets: list[np.ndarray], percent: int,
             i, j = int(x[0]), int(y[0])
             x, y = x[1:], y[1:]
             if similar(sets[i], sets[j], percent):
-                links.append((i, j))
                 root[root == root[j]] = root[i]
                 apart = root[x] != root[y]
                 x, y = x[apart], y[apart]
@@ -107,4 +105,4 @@ def join(sets: list[np.ndarray], percent: int,
     top = np.zeros(1, np.int64)
     if len(sets) > 1:
         walk(len(levels) - 1, top, top)
-    return links
+    return root

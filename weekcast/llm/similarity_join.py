@@ -49,26 +49,32 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
 
 
-def _tree_links(members: DataFrame, tree: str, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar members with the same value in ``tree``."""
+def _tree_links(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): each member that a tree connects with smaller ones, and the smallest.
+
+    Members with equal ``tree`` share a tree; those with equal ``part`` are known to
+    be connected.
+    """
     def run(table: pa.Table) -> pa.Table:
         hashes = WordHashes()
         table = table.sort_by([("group", "ascending"), ("near", "ascending")])
         nodes = table.column("node").to_numpy()
         known = np.unique(table.column("part").to_numpy(), return_inverse=True)[1]
         sets = [shingle_set(t, hashes, words) for t in table.column("text").to_pylist()]
-        links = join(sets, percent, known)
-        return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()),
-                         "b": pa.array([nodes[j] for _, j in links], pa.int64())})
+        found = np.unique(join(sets, percent, known), return_inverse=True)[1]
+        least = np.full(len(nodes), np.iinfo(np.int64).max)
+        np.minimum.at(least, found, nodes)
+        linked = least[found] < nodes
+        return pa.table({"a": nodes[linked], "b": least[found][linked]})
 
-    return (members.select(tree, "group", "near", "node", "part", "text").groupBy(tree)
+    return (members.select("tree", "group", "near", "node", "part", "text").groupBy("tree")
             .applyInArrow(run, "a long, b long").checkpoint())
 
 
-def _with_parts(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Set ``part`` to the component that the links so far give each member."""
-    return (members.drop("part").join(connected_components(links), "node", "left")
-            .withColumn("part", F.coalesce("component", "node")).drop("component"))
+def _with_parts(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """Replace each member's part by the one that its part is linked to, if any."""
+    return (members.join(stars, members["part"] == stars["a"], "left")
+            .withColumn("part", F.coalesce("b", "part")).drop("a", "b"))
 
 
 def _find_links(members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -84,19 +90,18 @@ def _find_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     bins = 1 + members.count() * 2 // BLOCK
     tree = F.when(F.col("block") == 0, F.pmod(F.xxhash64("group"), F.lit(bins))).otherwise(
         F.xxhash64("group", "block"))
-    links = _tree_links(members.withColumn("tree", tree), "tree", words, percent)
+    links = _tree_links(members.withColumn("tree", tree), words, percent)
     large = members.where(F.col("place") == BLOCK).select("group")
     if large.isEmpty():
         return links
 
     rest = _with_parts(members.join(large, "group", "left_semi"), links)
-    heads = number_rows(rest.where("node = part").select("group", "near", "node"),
+    heads = number_rows(rest.where("node = part").select("group", "near", "node", "part", "text"),
                         ["group"], ["near", "node"], "place")
-    heads = heads.join(rest.select("node", "part", "text"), "node").withColumn(
-        "tree", F.xxhash64("group", F.floor(F.col("place") / BLOCK)))
-    links = links.unionByName(_tree_links(heads, "tree", words, percent))
+    more = _tree_links(heads.withColumn(
+        "tree", F.xxhash64("group", F.floor(F.col("place") / BLOCK))), words, percent)
 
-    rest = _with_parts(rest, links)
+    rest = _with_parts(rest, more)
     apart = rest.groupBy("group").agg(
         F.min("part").alias("x"), F.max("part").alias("y"),
         F.max("block").alias("last")).where("x != y").select("group", "last")
@@ -105,7 +110,7 @@ def _find_links(members: DataFrame, words: int, percent: int) -> DataFrame:
              .where("block != other")
              .withColumn("tree", F.xxhash64("group", F.least("block", "other"),
                                             F.greatest("block", "other"))))
-    return links.unionByName(_tree_links(pairs, "tree", words, percent))
+    return links.unionByName(more).unionByName(_tree_links(pairs, words, percent))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
