@@ -8,14 +8,16 @@ the words it has met, up to a bound.
 from __future__ import annotations
 
 import os
+import sys
 import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MAX_WORDS = 500_000
+MAX_WORDS = 1_200_000
 
 
 def load_tokenizer_json(path: str | None = None) -> str:
@@ -49,14 +51,22 @@ class WordEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()
+        lower = word.lower()
         if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+            ids = self[lower[:-1]] + self[word[-1:]]
+        elif lower in self and b"<|" not in word:  # special tokens are matched by case
+            ids = self[lower]
         else:
-            ids = np.array(self._ids(word.decode(errors="replace")), "<u4").tobytes()
+            found = array("I", self._ids(word.decode(errors="replace")))
+            if sys.byteorder == "big":
+                found.byteswap()
+            ids = found.tobytes()
         self[word] = ids
         return ids
 
     def _ids(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return [token.id for token in self.model.tokenize(word.lower())]
         plain = unicodedata.normalize("NFC", word).lower()
         if plain.isalpha() and max(plain) < "ɐ":
             # One word of Latin letters is one piece before merging, so the

@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from weekcast.llm.batches import by_size, text_bytes
 from weekcast.llm.bpe import load_tokenizer_json, word_encoder
 from weekcast.plans.stores import fresh_store
 from weekcast.sources.tables import read_table
 
-SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
+SCHEMA = (StructType().add("doc_id", "long").add("part", "int").add("start_in_part", "long")
+          .add("n_tokens", "long").add("ids", ArrayType(IntegerType(), containsNull=False)))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None,
