@@ -17,7 +17,7 @@ from weekcast.llm.bpe import load_tokenizer_json, word_encoder
 from weekcast.plans.stores import fresh_store
 from weekcast.sources.tables import read_table
 
-SCHEMA = (StructType().add("doc_id", "long").add("part", "int").add("start_in_part", "long")
+SCHEMA = (StructType().add("doc_id", "long").add("part", "integer").add("start_in_part", "long")
           .add("n_tokens", "long").add("ids", ArrayType(IntegerType(), containsNull=False)))
 
 
