@@ -7,6 +7,7 @@ the machine gives every word a weight, and a text scores by its worst sentence.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -142,8 +143,9 @@ def fit_machine(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     w = np.zeros(x.shape[1])
     inside = np.ones(len(y), bool)
     for _ in range(50):
-        s = share[inside, None] * x[inside]
-        w = np.linalg.solve(s.T @ x[inside] + ridge, s.T @ y[inside])
+        near = x[inside]
+        weighted = (share[inside, None] * near).T
+        w = np.linalg.solve(weighted @ near + ridge, weighted @ y[inside])
         now = y * (x @ w) < 1
         if (now == inside).all():
             break
@@ -173,7 +175,14 @@ def train(rows: list[tuple[bytes, int]], landmarks: int = 64, penalty: float = 1
     the sentence of it that looks worst so far, and on all sentences of clean texts.
     Without both labels the model scores every text by the share of toxic ones.
     """
-    texts = [[[letters(w) for w in s] for s in split_sentences(t)] for t, _ in rows]
+    spelled: dict[bytes, str] = {}
+
+    def spell(word: bytes) -> str:
+        if word not in spelled:
+            spelled[word] = sys.intern(letters(word))
+        return spelled[word]
+
+    texts = [[[*{spell(w) for w in s}] for s in split_sentences(t)] for t, _ in rows]
     toxic = np.array([label for _, label in rows], float)
     vocabulary = [{w for s in t for w in s} for t in texts]
     bad = [v for v, y in zip(vocabulary, toxic) if y]
@@ -187,12 +196,14 @@ def train(rows: list[tuple[bytes, int]], landmarks: int = 64, penalty: float = 1
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     words = sorted(set().union(*vocabulary))
     at = {w: i for i, w in enumerate(words)}
-    mapped = marks.kernel(words) @ root.astype(np.float32)
-    sentences = [(row, mapped[[at[w] for w in set(s)]].sum(axis=0)) for row, t in enumerate(texts) for s in t]
-    owner = np.array([row for row, _ in sentences])
-    x = np.c_[np.array([v for _, v in sentences], float), np.ones(len(sentences))]
+    alike = marks.kernel(words)
+    mapped = alike @ root.astype(np.float32)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    x = np.ones((len(owner), mapped.shape[1] + 1))
+    for row, words_in in enumerate(s for t in texts for s in t):
+        x[row, :-1] = mapped[[at[w] for w in words_in]].sum(axis=0)
     # To begin with, a sentence looks bad if it is close to words that mark toxic texts.
-    suspicious = marks.kernel(words) @ evidence
+    suspicious = alike @ evidence
     looks = np.array([max(suspicious[at[w]] for w in s) for t in texts for s in t])
     clean = toxic[owner] == 0
     for _ in range(rounds):
@@ -211,7 +222,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, most_rows: int = 3000) -> ToxicityModel:
+def train_on_labels(docs: DataFrame, labels: DataFrame, most_rows: int = 1200) -> ToxicityModel:
     """Fit on at most ``most_rows`` labelled documents of each kind, outside the held-out third."""
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy(
         "doc_id").agg(F.max("toxic").alias("toxic"))
