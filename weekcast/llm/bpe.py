@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MAX_WORDS = 1_200_000
+MAX_WORDS = 800_000
 
 
 def load_tokenizer_json(path: str | None = None) -> str:

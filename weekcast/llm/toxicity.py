@@ -26,7 +26,7 @@ SPACED = re.compile(rb"(?<!\S)(?:[A-Za-z] ){3,}[A-Za-z](?!\S)")
 SENTENCE_END = (b".", b"!", b"?")
 #: Texts without full stops are cut at every so many words.
 SENTENCE_WORDS = 30
-MAX_WORDS = 1_000_000
+MAX_WORDS = 700_000
 THRESHOLD = 0.7
 
 
