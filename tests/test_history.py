@@ -55,18 +55,14 @@ def test_leak_safe_deltas_use_previous_rows(spark):
     assert abs(out[(2024, 3)]["delta_snap"] - 0.2) < 1e-12
 
 
-def _loop_same_team(rows):
-    """Row-at-a-time definition: emit the mean of the window, then reset on
-    a team change, then add the current target."""
-    out, window, prev = [], [], None
-    for team, y in rows:
-        out.append(sum(window[-3:]) / len(window[-3:]) if window else None)
-        if prev is not None and team != prev:
-            window = []
-        if y is not None:
-            window.append(y)
-        prev = team
-    return out
+def _mean_of_last_stint(rows, i):
+    """Mean of the last three known targets in the stint that row i - 1 belongs to."""
+    if i == 0:
+        return None
+    team = rows[i - 1][0]
+    first = max((k + 1 for k in range(i) if rows[k][0] != team), default=0)
+    known = [y for _, y in rows[first:i] if y is not None][-3:]
+    return sum(known) / len(known) if known else None
 
 
 def test_same_team_mean_matches_row_loop(spark):
@@ -77,8 +73,8 @@ def test_same_team_mean_matches_row_loop(spark):
                 for _ in range(rng.randint(1, 25))]
         for i, (team, y) in enumerate(rows):
             data.append((f"p{p}", 2020 + i // 10, i % 10 + 1, team, y, 1.0, 1.0, 1.0))
-        for i, v in enumerate(_loop_same_team(rows)):
-            expected[(f"p{p}", 2020 + i // 10, i % 10 + 1)] = v
+        for i in range(len(rows)):
+            expected[(f"p{p}", 2020 + i // 10, i % 10 + 1)] = _mean_of_last_stint(rows, i)
     got = history_features(spark.createDataFrame(data, SCHEMA)).collect()
     assert len(got) == len(expected)
     for r in got:

@@ -74,7 +74,6 @@ PLANS = {
     "backfill_history": backfill.backfill_history,
     "leagues_flat": league.leagues_flat,
     "reindex_to_model_features": serving.reindex_to_model_features,
-    "score_week": serving.score_week,
     "waiver_evor": serving.waiver_evor,
     "week_view": serving.week_view,
     "line_movement": serving.line_movement,

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from weekcast.operators.learners import BoostedTrees
+from weekcast.operators.upsert import merge_into_table
 from weekcast.plans import model, serving
+from weekcast.plans.features import build_features
 
 TINY = BoostedTrees(n_trees=3, final_trees=4, max_depth=3)
 
@@ -43,12 +45,44 @@ def test_train_job_writes_model_and_registry(spark, root, scratch_dir):
     assert model.run_train_cvplus(spark, empty, scratch_dir, TINY)["reason"] == "no_training_data"
 
 
-def test_score_week_interval(spark, root):
+def walk(nodes, row):
+    """The leaf value that one row reaches."""
+    node = next(n for n in nodes if n["node"] == 0)
+    while "value" not in node:
+        below = float(row.get(node["feature"]) or 0.0) < node["threshold"]
+        node = next(n for n in nodes if n["node"] == node["yes" if below else "no"])
+    return node["value"]
+
+
+def test_score_week_sums_the_stored_trees(spark, root):
+    chosen = serving.select_model(spark, root).first()["model_id"]
+    artifact = json.loads(spark.read.parquet(f"{root}/model_artifacts.parquet").where(
+        F.col("model_id") == chosen).first()["artifact"])
+    rows = {f"player#{r['player_id']}": r.asDict() for r in build_features(spark, root).collect()}
     scored = serving.score_week(spark, root).collect()
-    assert scored
+    assert {r["sk"] for r in scored} == set(rows)
+    q = artifact.get("q_alpha") or 4.0
     for r in scored:
-        assert r["pk"].startswith("season#") and r["sk"].startswith("player#")
-        assert r["hi"] - r["p50"] == pytest.approx(r["p50"] - r["lo"])
+        assert r["p50"] == pytest.approx(sum(walk(t, rows[r["sk"]]) for t in artifact["trees"]))
+        assert (r["p50"] - r["lo"], r["hi"] - r["p50"]) == (pytest.approx(q), pytest.approx(q))
+
+
+def test_trained_model_scores_and_is_validated(spark, root, scratch_dir):
+    """One store: train, promote, score a week with the model, judge those scores."""
+    season, week = serving.latest_cached_week(spark, root)
+    no_week = serving.run_score_week(spark, root, scratch_dir, 1999, 1)
+    assert no_week == {"ok": False, "reason": "no_features"}
+    report = model.run_train_cvplus(spark, model.design_matrix(spark, root), scratch_dir, TINY)
+    registry = serving.known_models(spark, root, scratch_dir)
+    prod = registry.withColumn("is_prod", F.col("model_id") == report["model_id"])
+    merge_into_table(spark, f"{scratch_dir}/model_registry", prod, ["model_id"])
+    assert serving.run_score_week(spark, root, scratch_dir, season, week)["ok"]
+    stored = spark.read.parquet(f"{scratch_dir}/pred_cache")
+    radius = stored.select((F.col("hi") - F.col("p50")).alias("q")).first()["q"]
+    assert radius == pytest.approx(report["q_alpha"])
+    checked = serving.run_validate_promote(spark, root, scratch_dir, season, week)
+    assert checked["metrics"]["mae"] == pytest.approx(
+        serving.validate_week(spark, root, season, week, stored).first()["mae"])
 
 
 def test_backtest_learned_counts(spark, data_dir, scratch_dir):

@@ -31,9 +31,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str],
     rest = [c for c in df.columns if c not in keys and c not in version]
     ver = [(-F.col(c) if c in descending else F.col(c)).alias(f"__v{i}")
            for i, c in enumerate(version)]
-    tiebreak = [F.col(c) for c in rest if "map<" not in types[c]]
-    order = F.struct(*ver, *tiebreak)
-    payload = F.struct(*[F.col(c) for c in list(version) + rest])
-    best = df.groupBy(*keys).agg(F.max_by(payload, order).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in list(version) + rest]
-                       ).select(*df.columns)
+    ordered = F.struct(*ver, *[F.col(c) for c in list(version) + rest if "map<" not in types[c]])
+    # Maps have no order, so they travel beside the row that wins.
+    maps = [c for c in rest if "map<" in types[c]]
+    if maps:
+        best = df.groupBy(*keys).agg(
+            F.max_by(F.struct(*maps), ordered).alias("__maps"), F.max(ordered).alias("__best"))
+    else:
+        best = df.groupBy(*keys).agg(F.max(ordered).alias("__best"))
+    return best.select(*keys, *[
+        F.col(f"{'__maps' if c in maps else '__best'}.{c}").alias(c) for c in list(version) + rest]
+    ).select(*df.columns)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.latest import latest_per_key
@@ -28,21 +28,29 @@ def upsert_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
 
     Without ``version`` every batch row replaces the target row of its key
     and other target rows stay.  With ``version`` the row with the largest
-    version wins, wherever it came from.  Duplicate batch keys resolve
-    deterministically.  Output has ``batch``'s columns.
+    version wins, and the batch's where versions are equal.  Duplicate batch
+    keys resolve deterministically.  Columns that only the target has keep
+    its values, and are null for new keys.
     """
     cols = batch.columns
     merged = batch.withColumn("__prio", F.lit(1))
     if target is not None:
-        merged = target.select(*cols).withColumn("__prio", F.lit(0)).unionByName(merged)
-    return latest_per_key(merged, keys, list(version) if version else ["__prio"]).select(*cols)
+        merged = merged.unionByName(target.select(*[c for c in target.columns if c in cols])
+                                    .withColumn("__prio", F.lit(0)), allowMissingColumns=True)
+    best = latest_per_key(merged, keys, [*(version or []), "__prio"]).select(*cols)
+    own = [] if target is None else [c for c in target.columns if c not in cols]
+    return best.join(target.select(*keys, *own), list(keys), "left") if own else best
 
 
 def partial_update(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                    columns: Sequence[str]) -> DataFrame:
     """Change only ``columns`` of target rows whose key is in ``batch``; all
     other columns and rows stay, and batch keys absent from the target are
-    not inserted.  ``batch`` must have one row per key."""
+    not inserted.  Columns that the target lacks are added to it.  ``batch``
+    must have one row per key."""
+    for c in columns:
+        if c not in target.columns:
+            target = target.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
     b = batch.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in columns]).withColumn(
         "__hit", F.lit(True))
     joined = target.join(b, list(keys), "left")
@@ -51,13 +59,26 @@ def partial_update(target: DataFrame, batch: DataFrame, keys: Sequence[str],
          if c in columns else F.col(c)) for c in target.columns])
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if nothing is there."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _in_partitions(touched: list, columns: Sequence[str]) -> Column:
+    """A filter on partition values, so that Spark lists and reads only those folders."""
+    found = F.lit(True)
+    for c in columns:
+        values = {row[c] for row in touched}
+        known = F.col(c).isin(*(v for v in values if v is not None))
+        found = found & (known | F.col(c).isNull() if None in values else known)
+    return found
+
+
 BUCKET_COLUMN = "_bucket"
 
 
@@ -72,8 +93,12 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, keys: Seq
     overwrite).  ``buckets=(columns, n)`` adds a hash-bucket partition
     column ``_bucket`` over ``columns`` (a subset of the key), so tables
     without a natural partition key are also rewritten only where a batch
-    lands.  Returns the number of batch rows applied.
+    lands.  A table without either is one bucket.  New files are complete
+    before they replace a partition's old ones.  Returns the number of batch
+    rows applied.
     """
+    if not partition_by and buckets is None:
+        batch, partition_by = batch.withColumn(BUCKET_COLUMN, F.lit(0)), [BUCKET_COLUMN]
     if buckets is not None:
         cols, n_buckets = buckets
         batch = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int"))
@@ -84,16 +109,14 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, keys: Seq
         if n == 0:
             return 0
         existing = read_if_exists(spark, path)
-        if existing is not None and partition_by:
-            touched = batch.select(*partition_by).distinct()
-            existing = existing.join(touched, list(partition_by), "left_semi")
+        if existing is not None:
+            touched = batch.select(*partition_by).distinct().collect()
+            existing = existing.where(_in_partitions(touched, partition_by))
         merged = upsert_rows(existing, batch, keys, version)
         checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
-        writer = merged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        writer.parquet(path)
+        (merged.hint("rebalance", *partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
         return n
     finally:
         batch.unpersist()

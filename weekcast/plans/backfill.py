@@ -3,6 +3,8 @@ players and schedule dimensions."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,35 +41,40 @@ def backfill_history(spark: SparkSession, root: str, start: int | None = None,
 
 def run_backfill(spark: SparkSession, raw: DataFrame, games: DataFrame, store: str,
                  start: int | None = None, end: int | None = None) -> dict:
-    """For the seasons in [start, end] present in the feed and not yet done:
-    write their raw rows (replacing those seasons), upsert players (later
-    seasons win) and schedule rows, then mark them done in ``store/_done``.
-    A rerun after a stop redoes only unfinished seasons; every step is an
-    idempotent keyed write, so redoing one is harmless."""
+    """Bring the seasons in [start, end] of the store up to date with the feed.
+
+    A season is applied when its number of rows or its latest load time differs
+    from what ``store/_done`` holds: its raw rows are replaced, its players
+    (later seasons win) and schedule rows are upserted, and it is marked.  Each
+    season is marked as soon as it is finished, so a rerun after a stop redoes
+    only the others."""
     require_columns(games, SCHEDULE_REQUIRED, "game_schedule")
     if start is not None:
         raw, games = raw.where(F.col("season") >= start), games.where(F.col("season") >= start)
     if end is not None:
         raw, games = raw.where(F.col("season") <= end), games.where(F.col("season") <= end)
-    seasons = [r["season"] for r in raw.select("season").distinct().orderBy("season").collect()]
-    done_df = read_if_exists(spark, f"{store}/_done")
-    done = set() if done_df is None else {r["season"] for r in done_df.collect()}
-    pending = [s for s in seasons if s not in done]
-    if not pending:
-        return {"ok": True, "seasons": seasons, "applied": []}
-    raw_p = raw.where(F.col("season").isin(*pending))
-    (raw_p.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(f"{store}/raw_weekly"))
-    # Players: per season the season's dimension row, the latest season wins.
-    facts = conform_player_weeks(raw_p)
-    per_season = (players_dim_by_season(facts))
-    merge_into_table(spark, f"{store}/players", per_season, ["player_id"], version=["season"])
-    sched = schedule_long(games.where(F.col("season").isin(*pending)))
-    merge_into_table(spark, f"{store}/schedule", sched, ["season", "week", "team"],
-                     partition_by=["season"])
-    (spark.createDataFrame([(int(s),) for s in pending], "season int")
-     .write.mode("append").parquet(f"{store}/_done"))
-    return {"ok": True, "seasons": seasons, "applied": pending}
+    feed = raw.groupBy(F.col("season").cast("int").alias("season")).agg(
+        F.count("*").alias("rows"), F.max(F.unix_micros("loaded_at")).alias("loaded")).collect()
+    done = read_if_exists(spark, f"{store}/_done")
+    known = set() if done is None else {
+        (r["season"], r["rows"], r["loaded"]) for r in latest_per_key(
+            done, ["season"], ["marked"]).collect()}
+    pending = sorted(r for r in feed if tuple(r) not in known)
+    for season, rows, loaded in pending:
+        one = raw.where(F.col("season") == season)
+        (one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("season").parquet(f"{store}/raw_weekly"))
+        merge_into_table(spark, f"{store}/players",
+                         players_dim_by_season(conform_player_weeks(one)), ["player_id"],
+                         version=["season"])
+        merge_into_table(spark, f"{store}/schedule",
+                         schedule_long(games.where(F.col("season") == season)),
+                         ["season", "week", "team"], partition_by=["season"])
+        (spark.createDataFrame([(season, rows, loaded, time.time_ns())],
+                               "season int, rows long, loaded long, marked long")
+         .write.mode("append").parquet(f"{store}/_done"))
+    return {"ok": True, "seasons": sorted(r["season"] for r in feed),
+            "applied": [r["season"] for r in pending]}
 
 
 def players_dim_by_season(facts: DataFrame) -> DataFrame:

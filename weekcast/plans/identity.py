@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.identity import match_identities as match, parse_master, resolve_links
-from weekcast.operators.upsert import merge_into_table, partial_update, read_if_exists
+from weekcast.operators.upsert import (
+    BUCKET_COLUMN,
+    merge_into_table,
+    partial_update,
+    read_if_exists,
+)
 from weekcast.plans import common
 from weekcast.sources.tables import read_table
 
@@ -33,9 +38,10 @@ def run_match_identities(spark: SparkSession, root: str, store: str) -> dict:
     """Identity job: store the raw master snapshot (replacing the previous
     one), match, and partially upsert ``ext_id`` into the stored players
     table (other columns untouched, unknown players not inserted).
-    Exits with reason empty_master / empty_players when a side is empty."""
+    Players without a match keep the link they have.  Exits with reason
+    empty_master / empty_players when a side has no usable entry."""
     raw = master(spark, root)
-    if raw.isEmpty():
+    if parse_master(raw).isEmpty():
         return {"ok": False, "reason": "empty_master"}
     ours = common.players(spark, root)
     if ours.isEmpty():
@@ -43,9 +49,12 @@ def run_match_identities(spark: SparkSession, root: str, store: str) -> dict:
     raw.write.mode("overwrite").parquet(f"{store}/ext_master_raw")
     parsed = parse_master(spark.read.parquet(f"{store}/ext_master_raw"))
     links = resolve_links(ours, match(ours, parsed))
+    matched = links.where(F.col("ext_id").isNotNull()).select("player_id", "ext_id")
     target = read_if_exists(spark, f"{store}/players")
     if target is None:
-        target = ours.withColumn("ext_id", F.lit(None).cast("string"))
-    updated = partial_update(target, links.select("player_id", "ext_id"), ["player_id"], ["ext_id"])
+        merge_into_table(spark, f"{store}/players", ours, ["player_id"])
+        target = spark.read.parquet(f"{store}/players")
+    known = target.drop(BUCKET_COLUMN).join(matched.select("player_id"), "player_id", "left_semi")
+    updated = partial_update(known, matched, ["player_id"], ["ext_id"])
     n = merge_into_table(spark, f"{store}/players", updated, ["player_id"])
     return {"ok": True, "seen": parsed.count(), "updated": n}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators import league as L
-from weekcast.operators.upsert import merge_into_table
+from weekcast.operators.upsert import merge_into_table, read_if_exists
 from weekcast.plans.stores import fresh_store
 from weekcast.sources.league_docs import quarantined_documents
 from weekcast.sources.tables import read_table
@@ -107,7 +107,7 @@ def _apply_common(spark: SparkSession, docs: DataFrame, store: str) -> dict:
                       F.col("week").cast("int").alias("week"), "endpoint", "fetched_at",
                       "snapshot_id", "body")
     n_raw = merge_into_table(spark, f"{store}/raw_documents", raw, L.RAW_KEY, L.VERSION,
-                             partition_by=["endpoint"])
+                             partition_by=["endpoint", "season", "week"])
     return {"quarantined": n_bad, "documents": n_raw}
 
 
@@ -144,22 +144,27 @@ def run_sync_league_week(spark: SparkSession, docs: DataFrame, store: str) -> di
     return report
 
 
-def stored_table(spark: SparkSession, store: str, name: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{store}/{name}").select(*columns)
+def stored_table(spark: SparkSession, store: str, name: str, columns: list[str],
+                 rows: DataFrame) -> DataFrame:
+    """A job's table; if no batch had rows for it, an empty one like ``rows``."""
+    stored = read_if_exists(spark, f"{store}/{name}")
+    return (rows.limit(0) if stored is None else stored).select(*columns)
 
 
 def sync_league_index(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Run the league index job and return the stored league rosters table."""
     store = store or fresh_store(spark, "league-index")
     run_sync_league_index(spark, snapshots(spark, root), store)
-    return stored_table(spark, store, "league_rosters", ROSTER_COLUMNS)
+    return stored_table(spark, store, "league_rosters", ROSTER_COLUMNS,
+                        L.roster_rows(snapshots(spark, root)))
 
 
 def sync_league_week(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Run the league week job and return the stored matchups table."""
     store = store or fresh_store(spark, "league-week")
     run_sync_league_week(spark, snapshots(spark, root), store)
-    return stored_table(spark, store, "matchups", MATCHUP_COLUMNS)
+    return stored_table(spark, store, "matchups", MATCHUP_COLUMNS,
+                        L.matchup_rows(snapshots(spark, root)))
 
 
 def matchup_results(spark: SparkSession, root: str) -> DataFrame:

@@ -773,22 +773,6 @@ SELECT season, week, player_id, rolling_fp3::DOUBLE AS rolling_fp3, dnp_prev::DO
 FROM feats WHERE season * 100 + week = {LATEST_PERIOD_SQL}
 """
 
-# Scoring with the selected registry model, which has no stored artifact in
-# the landed tables: the trailing-mean baseline with the model's radius.
-SCORE_WEEK_SQL = f"""{_FEATURES},
-chosen AS ({SELECT_MODEL_SQL}),
-radius AS (SELECT coalesce(json_extract(r.metrics, '$.q_alpha')::DOUBLE, 4.0) AS q
-           FROM model_registry r JOIN chosen c ON r.model_id = c.model_id),
-target AS (SELECT {LATEST_PERIOD_SQL} AS p),
-rows_ AS (
-  SELECT season, week, player_id, coalesce(rolling_fp3, 0.0) AS p50 FROM feats
-  WHERE season * 100 + week = (SELECT p FROM target))
-SELECT 'season#' || season || '#week#' || week AS pk, 'player#' || player_id AS sk, p50,
-       p50 - (SELECT q FROM radius) AS lo, p50 + (SELECT q FROM radius) AS hi,
-       {_KICKOFF.format(period="(SELECT p FROM target)")} + INTERVAL 6 HOURS AS valid_until
-FROM rows_
-"""
-
 BY_QUERY = {
     "conform_player_weeks": CONFORMED_FACTS_SQL,
     "lag_team_change": LAG_TEAM_CHANGE_SQL,
@@ -842,7 +826,6 @@ BY_QUERY = {
     "backfill_history": BACKFILL_HISTORY_SQL,
     "leagues_flat": LEAGUES_FLAT_SQL,
     "reindex_to_model_features": REINDEX_TO_MODEL_FEATURES_SQL,
-    "score_week": SCORE_WEEK_SQL,
     "waiver_evor": WAIVER_EVOR_SQL,
     "week_view": WEEK_VIEW_SQL,
     "line_movement": LINE_MOVEMENT_SQL,

@@ -7,7 +7,6 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,13 @@ from weekcast.operators.evaluate import interval_report
 from weekcast.operators.latest import latest_per_key
 from weekcast.operators.learners import BoostedTreesModel, TrailingMeanModel
 from weekcast.operators.registry import model_features, promote_latest, select_model as choose
-from weekcast.operators.upsert import merge_into_table, upsert_rows
+from weekcast.operators.tree_scores import forest_score
+from weekcast.operators.upsert import (
+    BUCKET_COLUMN,
+    merge_into_table,
+    read_if_exists,
+    upsert_rows,
+)
 from weekcast.plans import common
 from weekcast.plans.features import build_features as features_week
 from weekcast.plans.league import rosters
@@ -41,10 +46,15 @@ def registry(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_registry")
 
 
-def latest_cached_week(spark: SparkSession, root: str) -> tuple[int, int]:
+def latest_cached_week(spark: SparkSession, root: str,
+                       before: tuple[int, int] | None = None) -> tuple[int, int]:
+    """The latest week with cached predictions, optionally before another week."""
     s, w = parse_week_key("pk")
-    return common.latest_period(cache(spark, root).select(s.alias("season"), w.alias("week"))
-                                .where(F.col("season").isNotNull()))
+    weeks = cache(spark, root).select(s.alias("season"), w.alias("week")).where(
+        F.col("season").isNotNull())
+    if before is not None:
+        weeks = weeks.where(F.struct("season", "week") < F.struct(*map(F.lit, before)))
+    return common.latest_period(weeks)
 
 
 def cached_period(spark, root, season, week) -> tuple[int, int]:
@@ -57,11 +67,10 @@ def first_kickoff(spark: SparkSession, root: str, season: int, week: int) -> dat
     """Earliest kickoff of a week: the instant predictions for it are made."""
     row = (read_table(spark, root, "game_schedule")
            .where((F.col("season") == season) & (F.col("week") == week))
-           .agg(F.min("kickoff").alias("k")).first())
-    k = row["k"] if row is not None else None
-    if k is None:
+           .agg(F.min(F.unix_micros("kickoff"))).first())
+    if row[0] is None:
         return datetime.now(timezone.utc)
-    return k if k.tzinfo else k.replace(tzinfo=timezone.utc)
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=row[0])
 
 
 # ------------------------------------------------------------ registry
@@ -90,9 +99,17 @@ def reindex(df: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
                                else F.lit(None).cast("double")).alias(c) for c in features])
 
 
-def chosen_model(spark: SparkSession, root: str) -> tuple[str | None, float | None, list[str] | None]:
+def known_models(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The landed registry, with the rows that jobs keep in ``store`` in place of theirs."""
+    landed = registry(spark, root)
+    stored = read_if_exists(spark, f"{store}/model_registry") if store else None
+    return landed if stored is None else upsert_rows(
+        landed, stored.drop(BUCKET_COLUMN), ["model_id"])
+
+
+def chosen_model(spark: SparkSession, models: DataFrame) -> tuple[str | None, float | None, list[str] | None]:
     """(model_id, q_alpha, features) of the selected model; one row."""
-    row = model_features(registry(spark, root), select_model(spark, root)).first()
+    row = model_features(models, choose(models)).first()
     if row is None:
         return None, None, None
     return row["model_id"], row["q_alpha"], list(row["features"]) if row["features"] else None
@@ -101,7 +118,7 @@ def chosen_model(spark: SparkSession, root: str) -> tuple[str | None, float | No
 def reindex_to_model_features(spark: SparkSession, root: str, season: int | None = None,
                               week: int | None = None) -> DataFrame:
     """A week's features aligned to the selected model's feature list."""
-    _, _, feats = chosen_model(spark, root)
+    _, _, feats = chosen_model(spark, registry(spark, root))
     return reindex(features_week(spark, root, season, week), feats or [], ["season", "week", "player_id"])
 
 
@@ -124,33 +141,44 @@ def score_baseline_interval(spark: SparkSession, root: str, season: int | None =
 
 
 def score_week(spark: SparkSession, root: str, season: int | None = None, week: int | None = None,
-               as_of: datetime | str | None = None, models: str | None = None) -> DataFrame:
+               as_of: datetime | str | None = None, store: str | None = None) -> DataFrame:
     """Score a week with the selected model and its interval radius.
 
-    The model is loaded from ``models/<model_id>`` when saved there; a
-    registry row without a stored artifact (an imported model) is scored by
-    the trailing-mean baseline over its feature list.  q is the model's
-    q_alpha, 4.0 when absent.  No registry row gives zero rows.
+    The selection covers the landed registry and the models trained into
+    ``store``.  A landed model is the artifact of its id: a sum of decision
+    trees, in which a null or unknown feature counts as 0.  The radius is the
+    model's q_alpha, 4.0 when absent.  Without features or a stored model
+    there are no rows.
     """
     season, week = common.resolve_period(spark, root, season, week)
     as_of = common.as_timestamp(as_of, first_kickoff(spark, root, season, week))
-    model_id, q, feats = chosen_model(spark, root)
-    feats_df = features_week(spark, root, season, week)
-    if model_id is None:
-        return interval_rows(TrailingMeanModel().transform(feats_df).limit(0), season, week,
-                             FALLBACK_RADIUS, as_of)
-    feats = feats or ["rolling_fp3", "dnp_prev", "home"]
-    aligned = reindex(feats_df, feats, ["season", "week", "player_id"]).na.fill(0.0, subset=feats)
-    model = None
-    if models:
-        try:
-            model = BoostedTreesModel.load(f"{models}/{model_id}", feats)
-        except AnalysisException:
-            model = None
-    scored = (model or TrailingMeanModel()).transform(aligned)
+    model_id, q, names = chosen_model(spark, known_models(spark, root, store))
+    rows = features_week(spark, root, season, week)
+    row = read_table(spark, root, "model_artifacts").where(F.col("model_id") == model_id).first()
+    if row is not None:
+        artifact = json.loads(row["artifact"])
+        q = artifact.get("q_alpha")
+        scored = rows.withColumn("p50", forest_score(artifact["trees"], rows.columns))
+    elif model_id and store and names and read_if_exists(
+            spark, f"{store}/models/{model_id}/metadata", "text") is not None:
+        aligned = reindex(rows, names, ["season", "week", "player_id"]).na.fill(0.0, subset=names)
+        scored = BoostedTreesModel.load(f"{store}/models/{model_id}", names).transform(aligned)
+    else:
+        scored = rows.withColumn("p50", F.lit(0.0)).limit(0)
     return interval_rows(scored, season, week, FALLBACK_RADIUS if q is None else q, as_of)
 
 
+def run_score_week(spark: SparkSession, root: str, store: str, season: int, week: int,
+                   as_of: datetime | str | None = None) -> dict:
+    """Scoring job: score a week and upsert it into ``store/pred_cache``.  Exits with
+    reason no_features or no_model when the week or the registry has no rows."""
+    if features_week(spark, root, season, week).isEmpty():
+        return {"ok": False, "reason": "no_features"}
+    n = run_cache_upsert(spark, score_week(spark, root, season, week, as_of, store),
+                         f"{store}/pred_cache")
+    return {"ok": True, "rows": n} if n else {"ok": False, "reason": "no_model"}
+
+
 def pred_cache_upsert(spark: SparkSession, root: str, season: int | None = None,
                       week: int | None = None, q: float = FALLBACK_RADIUS,
                       as_of: datetime | str | None = None) -> DataFrame:
@@ -191,8 +219,10 @@ def joined_predictions(spark: SparkSession, root: str) -> DataFrame:
     return preds.join(actual, ["season", "week", "player_id"])
 
 
-def validate_week(spark: SparkSession, root: str, season: int, week: int) -> DataFrame:
-    preds = cache(spark, root).where(F.col("pk") == week_key(season, week)).select(
+def validate_week(spark: SparkSession, root: str, season: int, week: int,
+                  stored: DataFrame | None = None) -> DataFrame:
+    """Report on a week's predictions: the ``stored`` ones, else the landed cache's."""
+    preds = (cache(spark, root) if stored is None else stored).where(F.col("pk") == week_key(season, week)).select(
         decode_player_key("sk").alias("player_id"), "p50", "lo", "hi")
     actual = common.facts(spark, root, ["fantasy_points_ppr"]).where(
         (F.col("season") == season) & (F.col("week") == week)
@@ -213,9 +243,13 @@ def run_validate_promote(spark: SparkSession, root: str, store: str, season: int
                          registry_path: str | None = None) -> dict:
     """Validation job: report, append a run row (stage validate, status
     finished, metrics JSON, started/ended), and when coverage is in band
-    rewrite the registry with the latest id promoted."""
+    promote the latest id in the stored registry.  Predictions that jobs
+    stored for the week are judged before those of the landed cache."""
     started = datetime.now(timezone.utc)
-    rows = validate_week(spark, root, season, week).collect()
+    stored = read_if_exists(spark, f"{store}/pred_cache")
+    if stored is not None and stored.where(F.col("pk") == week_key(season, week)).isEmpty():
+        stored = None
+    rows = validate_week(spark, root, season, week, stored).collect()
     if not rows:
         return {"ok": False, "reason": "no_overlap"}
     metrics = {k: rows[0][k] for k in REPORT_COLUMNS}
@@ -224,9 +258,9 @@ def run_validate_promote(spark: SparkSession, root: str, store: str, season: int
           json.dumps(metrics), started, datetime.now(timezone.utc))],
         "run_id string, season int, week int, stage string, status string, metrics string,"
         " started_at timestamp, ended_at timestamp")
-    merge_into_table(spark, f"{store}/model_runs", run, ["run_id"])
+    run.write.mode("append").parquet(f"{store}/model_runs")
     if metrics["promote"]:
-        src = spark.read.parquet(registry_path) if registry_path else registry(spark, root)
+        src = spark.read.parquet(registry_path) if registry_path else known_models(spark, root, store)
         promoted = promote_latest(src, season, week)
         merge_into_table(spark, f"{store}/model_registry", promoted, ["model_id"])
     return {"ok": True, "metrics": metrics, "promote": bool(metrics["promote"])}

@@ -21,9 +21,8 @@ def run_weekly(spark: SparkSession, root: str, store: str, season: int, week: in
     report.append(("sync_league_week", True, str(league.run_sync_league_week(spark, docs, f"{store}/league"))))
     built = features.run_build_features(spark, root, f"{store}/features", season, week)
     report.append(("build_features", bool(built["ok"]), str(built)))
-    scored = serving.score_week(spark, root, season, week, as_of, models=f"{store}/models")
-    n = serving.run_cache_upsert(spark, scored, f"{store}/pred_cache")
-    report.append(("score_week", n > 0, f"rows={n}" if n else "reason=no_features"))
+    scored = serving.run_score_week(spark, root, store, season, week, as_of)
+    report.append(("score_week", bool(scored["ok"]), str(scored)))
     checked = serving.run_validate_promote(spark, root, store, past_season, past_week)
     report.append(("validate_promote", bool(checked["ok"]), str(checked)))
     return report
@@ -31,10 +30,10 @@ def run_weekly(spark: SparkSession, root: str, store: str, season: int, week: in
 
 def weekly_run(spark: SparkSession, root: str, season: int | None = None, week: int | None = None,
                store: str | None = None) -> DataFrame:
-    """Weekly run for the latest conformed week, validating the latest cached
-    week; returns the step report."""
+    """Weekly run for the latest conformed week, validating the last
+    cached week before it; returns the step report."""
     season, week = common.resolve_period(spark, root, season, week)
-    past_season, past_week = serving.latest_cached_week(spark, root)
+    past_season, past_week = serving.latest_cached_week(spark, root, (season, week))
     store = store or fresh_store(spark, "weekly")
     rows = run_weekly(spark, root, store, season, week, past_season, past_week,
                       as_of=serving.first_kickoff(spark, root, season, week))
