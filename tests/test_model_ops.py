@@ -39,11 +39,11 @@ def test_exact_quantile_small_example(spark):
     assert exact_quantile(df, "r", 0.85) == (4, pytest.approx(3.55))
 
 
-def test_exact_quantile_by_narrowing_matches_numpy(spark):
+def test_exact_quantile_matches_numpy(spark):
     rng = random.Random(3)
     values = [round(rng.expovariate(0.2), 2) for _ in range(5000)] + [7.0] * 700
     df = spark.createDataFrame([(v,) for v in values], "r double").repartition(4)
-    n, q = exact_quantile(df, "r", 0.85, small=300)
+    n, q = exact_quantile(df, "r", 0.85)
     assert n == len(values)
     assert q == pytest.approx(float(np.quantile(values, 0.85)), abs=1e-9)
 
@@ -62,7 +62,7 @@ def test_expanding_quantiles_match_brute_force(spark):
             for p in range(15) for _ in range(rng.randint(0, 30))]
     df = spark.createDataFrame(data, "season int, week int, r double")
     got = {(r["season"], r["week"]): (r["n_train"], r["q_alpha"])
-           for r in expanding_quantiles(df, ["season", "week"], "r", 0.85, group_rows=20).collect()}
+           for r in expanding_quantiles(df, ["season", "week"], "r", 0.85).collect()}
     periods = sorted({(s, w) for s, w, _ in data})
     for t in periods:
         before = [v for s, w, v in data if (s, w) < t]
@@ -141,7 +141,7 @@ def test_exact_quantile_with_a_dominant_value(spark):
     values = [1.0] + [2.0] * 999 + [0.5, 3.0]
     df = spark.createDataFrame([(v,) for v in values], "r double")
     for q in (0.0, 0.001, 0.5, 1.0):
-        n, got = exact_quantile(df, "r", q, small=10)
+        n, got = exact_quantile(df, "r", q)
         assert got == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
 
 
@@ -150,5 +150,5 @@ def test_exact_quantile_many_levels_with_ties(spark):
     values = [float(rng.randint(0, 40)) for _ in range(3000)] + [rng.uniform(0, 40) for _ in range(500)]
     df = spark.createDataFrame([(v,) for v in values], "r double").repartition(3).cache()
     for q in (0.0, 0.05, 0.5, 0.85, 0.999, 1.0):
-        _, got = exact_quantile(df, "r", q, small=50)
+        _, got = exact_quantile(df, "r", q)
         assert got == pytest.approx(float(np.quantile(values, q)), abs=1e-9)

@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 from weekcast.plans import (
+    advice,
     backfill,
     facts,
     features,
@@ -17,11 +18,15 @@ from weekcast.plans import (
     model,
     quality,
     reference_sql,
+    refresh,
     serving,
     streams,
 )
 
 PLANS = {
+    "waiver_targets": advice.waiver_targets,
+    "trade_outcomes": advice.trade_outcomes,
+    "refresh_week": refresh.refresh_week,
     "conform_player_weeks": facts.conform_player_weeks,
     "lag_team_change": facts.lag_team_change,
     "rolling_fp3": facts.rolling_fp3,

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from weekcast.plans import serving
+from weekcast.plans import advice, serving
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +56,7 @@ def test_cache_upsert_rewrites_touched_weeks_only(spark, root, scratch_dir):
 
 
 def test_waiver_scan_upsert_is_idempotent(spark, root, scratch_dir):
-    s, w = serving.latest_cached_week(spark, root)
-    n1 = serving.run_waiver_scan(spark, root, scratch_dir, s, w)
-    serving.run_waiver_scan(spark, root, scratch_dir, s, w)
+    n1 = advice.run_waiver_scan(spark, root, scratch_dir)
+    advice.run_waiver_scan(spark, root, scratch_dir)
     stored = spark.read.parquet(f"{scratch_dir}/waiver_suggestions")
     assert stored.count() == n1

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from weekcast.functions.numeric import nan_to_null
 from weekcast.functions.teams import normalize_team_feed
 from weekcast.functions.text import strip_spaces
+from weekcast.operators.history import PROXY_FALLBACK, SNAP_CANDIDATES, SNAP_PROXY, snap_proxy
 from weekcast.operators.latest import latest_per_key
 from weekcast.sources.tables import require_columns
 
@@ -40,7 +41,8 @@ MIN_WEEK, MAX_WEEK = 1, 23
 def _cleaned(raw: DataFrame) -> DataFrame:
     """Trim text, conform the team, turn NaN into null, tag rejected rows."""
     require_columns(raw, FEED_REQUIRED, "player_weeks")
-    numeric = [c for c in [TARGET] + STAT_COLUMNS if c in raw.columns]
+    usage = [c for c in SNAP_CANDIDATES + PROXY_FALLBACK if c not in STAT_COLUMNS]
+    numeric = [c for c in [TARGET, *STAT_COLUMNS, *usage] if c in raw.columns]
     df = nan_to_null(raw.select(
         strip_spaces("player_id").alias("player_id"),
         strip_spaces("player_name").alias("name"),
@@ -53,6 +55,8 @@ def _cleaned(raw: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in numeric],
         F.col("loaded_at"),
     ))
+    # The feed's own columns decide, before absent ones are added as nulls.
+    df = df.withColumn(SNAP_PROXY, snap_proxy(df))
     for c in [TARGET] + STAT_COLUMNS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("double"))
@@ -75,9 +79,10 @@ def conform_player_weeks(raw: DataFrame, columns: list[str] | None = None) -> Da
     (see :func:`quarantined_player_weeks`).
 
     ``columns`` limits the carried columns (keys and ``loaded_at`` always
-    stay), so the parquet scan reads only what the caller needs.
+    stay), so the parquet scan reads only what the caller needs.  ``snap_proxy``, the
+    feed's best sign that a player took part, is carried only if listed.
     """
     keep = CONFORMED_COLUMNS if columns is None else [
-        c for c in CONFORMED_COLUMNS if c in set(columns) | {"season", "week", "player_id", "loaded_at"}]
+        c for c in [*CONFORMED_COLUMNS, SNAP_PROXY] if c in set(columns) | {"season", "week", "player_id", "loaded_at"}]
     df = _cleaned(raw).where(F.col("reject_reason").isNull()).select(*keep)
     return latest_per_key(df, ["season", "week", "player_id"], ["loaded_at"])

@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+SNAP_PROXY = "snap_proxy"
 SNAP_CANDIDATES = ["snap_share", "snaps", "offensive_snaps"]
 PROXY_FALLBACK = ["targets", "rush_attempts", "pass_attempts"]
 DELTAS = {"delta_snap": "snap_share", "delta_targets": "targets", "delta_rush_att": "rush_attempts"}
@@ -42,8 +43,9 @@ def _is_first(w: WindowSpec) -> Column:
 
 
 def snap_proxy(df: DataFrame) -> Column:
-    """First snap-like column present; else a usage count with nulls as 0."""
-    for c in SNAP_CANDIDATES:
+    """The proxy chosen earlier, or the first snap-like column present; else a
+    usage count with nulls as 0."""
+    for c in [SNAP_PROXY, *SNAP_CANDIDATES]:
         if c in df.columns:
             return F.col(c)
     total = F.lit(0.0)

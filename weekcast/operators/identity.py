@@ -41,16 +41,19 @@ def match_identities(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     o = ours.select("player_id", "name", "position", "team")
     t = theirs.select("ext_id", F.col("name").alias("t_name"), F.col("position").alias("t_pos"),
                       F.col("team").alias("t_team"))
-    on_np = (o["name"] == t["t_name"]) & (o["position"] == t["t_pos"])
-    pairs = o.join(t, on_np).select(
-        "player_id", "ext_id", "name", "position",
-        F.col("team").eqNullSafe(F.col("t_team")).alias("same_team"))
-    # (name, position) pairs with any tier-1 match drop their tier-2 pairs;
-    # an aggregation (partial before the shuffle) finds them.
-    t1_keys = pairs.where(F.col("same_team")).select("name", "position").distinct()
-    tier1 = pairs.where(F.col("same_team")).select("player_id", "ext_id", F.lit(1).alias("tier"))
-    tier2 = (pairs.where(~F.col("same_team")).join(t1_keys, ["name", "position"], "left_anti")
-             .select("player_id", "ext_id", F.lit(2).alias("tier")))
+    same_name = (o["name"] == t["t_name"]) & (o["position"] == t["t_pos"])
+    tier1 = o.join(t, same_name & o["team"].eqNullSafe(t["t_team"])).select(
+        "player_id", "ext_id", "name", "position")
+    # A (name, position) with a tier-1 pair leaves both sides before tier 2 is joined.
+    found = tier1.select(F.col("name").alias("f_name"), F.col("position").alias("f_pos")).distinct()
+    ours_left = o.join(found, (o["name"] == found["f_name"]) & (o["position"] == found["f_pos"]),
+                       "left_anti")
+    theirs_left = t.join(found, (t["t_name"] == found["f_name"]) & (t["t_pos"] == found["f_pos"]),
+                         "left_anti")
+    tier2 = ours_left.join(theirs_left, (F.col("name") == F.col("t_name"))
+                           & (F.col("position") == F.col("t_pos"))).select(
+        "player_id", "ext_id", F.lit(2).alias("tier"))
+    tier1 = tier1.select("player_id", "ext_id", F.lit(1).alias("tier"))
     return (tier1.unionByName(tier2).groupBy("player_id", "ext_id")
             .agg(F.min("tier").cast("int").alias("tier")))
 

@@ -83,7 +83,8 @@ def transaction_rows(snapshots: DataFrame) -> DataFrame:
     return e.select("league_id", F.col("e.transaction_id").alias("tx_id"),
                     F.col("week").cast("int").alias("week"), F.col("e.type").alias("type"),
                     F.col("e.status").alias("status"), F.timestamp_millis(ms).alias("ts"),
-                    F.col("raw").alias("payload"), *VERSION)
+                    F.col("raw").alias("payload"), F.col("season").cast("int").alias("season"),
+                    *VERSION)
 
 
 def _latest(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -8,14 +8,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.operators.conform import conform_player_weeks
+from weekcast.operators.conform import CONFORMED_COLUMNS, conform_player_weeks
 from weekcast.operators.context import schedule_long
 from weekcast.operators.dims import players_dim
+from weekcast.operators.history import SNAP_PROXY
 from weekcast.sources.tables import read_table
 
 
 # Columns the history windows read.
-HISTORY_INPUTS = ["team", "position", "fantasy_points_ppr", "snap_share", "targets", "rush_attempts"]
+HISTORY_INPUTS = ["team", "position", "fantasy_points_ppr", "snap_share", "targets", "rush_attempts",
+                  SNAP_PROXY]
+FEATURE_INPUTS = [*CONFORMED_COLUMNS, SNAP_PROXY]
 
 
 def facts(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

@@ -78,13 +78,15 @@ def build_features(spark: SparkSession, root: str, season: int | None = None,
                    week: int | None = None) -> DataFrame:
     """Feature rows of one target week (default: the latest conformed week)."""
     season, week = common.resolve_period(spark, root, season, week)
-    return features_for_week(common.facts(spark, root), read_table(spark, root, "game_schedule"),
+    return features_for_week(common.facts(spark, root, common.FEATURE_INPUTS),
+                           read_table(spark, root, "game_schedule"),
                              read_table(spark, root, "pos_defense"), season, week)
 
 
 def features_history(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows of every conformed player-week."""
-    return features_for_history(common.facts(spark, root), read_table(spark, root, "game_schedule"),
+    return features_for_history(common.facts(spark, root, common.FEATURE_INPUTS),
+                                read_table(spark, root, "game_schedule"),
                                 read_table(spark, root, "pos_defense"))
 
 
@@ -109,7 +111,8 @@ def run_build_features(spark: SparkSession, root: str, out: str, season: int, we
     """Feature job for one week: build, write partition season=S/week=W
     (replacing it), then report rows and counts by position from what was
     written."""
-    df = features_for_week(common.facts(spark, root), read_table(spark, root, "game_schedule"),
+    df = features_for_week(common.facts(spark, root, common.FEATURE_INPUTS),
+                           read_table(spark, root, "game_schedule"),
                            read_table(spark, root, "pos_defense"), season, week)
     write_feature_partitions(df, out)
     written = spark.read.parquet(out).where((F.col("season") == season) & (F.col("week") == week))

@@ -773,7 +773,82 @@ SELECT season, week, player_id, rolling_fp3::DOUBLE AS rolling_fp3, dnp_prev::DO
 FROM feats WHERE season * 100 + week = {LATEST_PERIOD_SQL}
 """
 
+WAIVER_TARGETS_SQL = f"""{_LATEST_CACHED},
+preds AS (SELECT c.season, c.week, c.player_id, d.position, max(c.p50) AS p50
+          FROM cache c JOIN dim d ON c.player_id = d.player_id
+          WHERE c.season IS NOT NULL AND c.p50 IS NOT NULL GROUP BY ALL),
+owned AS (SELECT DISTINCT league_id, season, player_id FROM (
+            SELECT league_id, season, unnest(players) AS player_id FROM rosters) x),
+depth AS (SELECT o.league_id, o.season, d.position, count(*) AS n
+          FROM owned o JOIN dim d ON o.player_id = d.player_id GROUP BY ALL),
+levels AS (
+  SELECT d.league_id, d.season, p.week, d.position,
+         coalesce(min(p.p50) FILTER (p.place = d.n), min(p.p50)) AS replacement
+  FROM depth d JOIN (SELECT *, row_number() OVER (PARTITION BY season, week, position
+                                                  ORDER BY p50 DESC) AS place FROM preds) p
+    ON d.season = p.season AND d.position = p.position
+  GROUP BY ALL)
+SELECT l.league_id, l.season, l.week, p.player_id, l.position, p.p50, l.replacement,
+       p.p50 - l.replacement AS evor
+FROM levels l JOIN preds p
+  ON l.season = p.season AND l.week = p.week AND l.position = p.position AND p.p50 > l.replacement
+WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.league_id = l.league_id AND o.season = l.season
+                                          AND o.player_id = p.player_id)
+"""
+
+TRADE_OUTCOMES_SQL = f"""{_WITH_FACTS},
+done AS (
+  SELECT * FROM (
+    SELECT s.league_id, s.season, s.week, e, json_extract_string(e, '$.transaction_id') AS tx_id,
+           row_number() OVER (PARTITION BY s.league_id, json_extract_string(e, '$.transaction_id')
+                              ORDER BY s.fetched_at DESC, s.snapshot_id DESC) AS rn
+    FROM (SELECT *, unnest(json_extract(body, '$[*]')) AS e FROM league_snapshots
+          WHERE endpoint = 'transactions' AND json_valid(body) AND json_type(body) = 'ARRAY') s) x
+  WHERE rn = 1 AND json_extract_string(e, '$.status') = 'complete'),
+sides AS (
+  SELECT *, unnest([{{'added': true, 'm': json_extract(e, '$.adds')}},
+                    {{'added': false, 'm': json_extract(e, '$.drops')}}]) AS side FROM done),
+players AS (SELECT *, unnest(json_keys(side.m)) AS player_id FROM sides
+            WHERE json_type(side.m) = 'OBJECT'),
+moved AS (SELECT league_id, tx_id, season, week, json_extract_string(e, '$.type') AS type,
+                 side.added AS added, player_id,
+                 json_extract(side.m, '$."' || player_id || '"')::INT AS roster_id
+          FROM players WHERE player_id <> '0'),
+scored AS (
+  SELECT m.*, (SELECT coalesce(sum(f.fantasy_points_ppr), 0) FROM facts f
+               WHERE f.season = m.season AND f.week >= m.week AND f.player_id = m.player_id) AS pts
+  FROM moved m)
+SELECT league_id, tx_id, roster_id, season, week, type,
+       count(*) FILTER (added) AS n_added, count(*) FILTER (NOT added) AS n_dropped,
+       coalesce(sum(pts) FILTER (added), 0) AS added_points,
+       coalesce(sum(pts) FILTER (NOT added), 0) AS dropped_points
+FROM scored GROUP BY ALL
+"""
+
+REFRESH_WEEK_SQL = """WITH odds AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY season, week, game_id, team
+      ORDER BY updated_at DESC, moneyline DESC NULLS LAST, spread DESC NULLS LAST,
+               total DESC NULLS LAST, opp DESC NULLS LAST) AS rn
+    FROM odds_lines WHERE week BETWEEN 1 AND 23) x
+  WHERE rn = 1),
+rated AS (
+  SELECT season, week, team, max(dvp) FILTER (position = 'QB') AS qb,
+         max(dvp) FILTER (position = 'RB') AS rb, max(dvp) FILTER (position = 'WR') AS wr,
+         max(dvp) FILTER (position = 'TE') AS te
+  FROM pos_defense WHERE week BETWEEN 1 AND 23 GROUP BY ALL)
+SELECT o.season, o.week, game_id, o.team, opp, spread, moneyline, total, updated_at,
+       CASE WHEN moneyline > 0 THEN 100.0 / (moneyline + 100.0)
+            ELSE -moneyline / (-moneyline + 100.0) END AS implied_win_prob,
+       qb AS opp_dvp_qb, rb AS opp_dvp_rb, wr AS opp_dvp_wr, te AS opp_dvp_te
+FROM odds o LEFT JOIN rated r ON r.season = o.season AND r.week = o.week AND r.team = o.opp
+"""
+
 BY_QUERY = {
+    "waiver_targets": WAIVER_TARGETS_SQL,
+    "trade_outcomes": TRADE_OUTCOMES_SQL,
+    "refresh_week": REFRESH_WEEK_SQL,
     "conform_player_weeks": CONFORMED_FACTS_SQL,
     "lag_team_change": LAG_TEAM_CHANGE_SQL,
     "rolling_fp3": ROLLING_FP3_SQL,

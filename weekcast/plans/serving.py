@@ -30,7 +30,6 @@ from weekcast.plans.league import rosters
 from weekcast.sources.tables import read_table
 
 TTL = timedelta(hours=6)
-BROADCAST_ROWS = 2_000_000
 FALLBACK_RADIUS = 4.0
 CACHE_COLUMNS = ["pk", "sk", "p50", "lo", "hi", "valid_until"]
 REPORT_COLUMNS = ["season", "week", "n", "mae", "pinball_10", "pinball_50", "pinball_90",
@@ -302,24 +301,19 @@ def waiver_candidates(spark: SparkSession, root: str, season: int, week: int,
                       r: int = 3) -> DataFrame:
     """Free agents of every league of a season with value over replacement.
 
-    The week's predictions (bounded by the player universe) meet each league
-    of the season; rostered players leave by an anti join on
-    (league, player); replacement is the r-th largest p50 among a league's
-    free agents of the position (ties counted)."""
+    A week's predicted ids are one row, from which each league's rostered players
+    are taken away; the rest is looked up again.  Replacement is the r-th largest
+    p50 among a league's free agents of the position (ties counted)."""
     preds = (cache(spark, root).where(F.col("pk") == week_key(season, week))
-             .select(decode_player_key("sk").alias("player_id"), "p50"))
-    preds = latest_per_key(preds, ["player_id"], ["p50"])
+             .groupBy("pk", decode_player_key("sk").alias("player_id")).agg(F.max("p50").alias("p50")))
     dim = common.players(spark, root).select("player_id", "position")
-    preds = preds.join(dim, "player_id", "left").withColumn("season", F.lit(season))
-    ros = rosters(spark, root).where(F.col("season") == season)
-    leagues = ros.select("league_id", "season").distinct()
-    owned = (ros.select("league_id", F.explode("players").alias("player_id"))
-             .where(F.col("player_id") != L.EMPTY_SLOT).distinct())
-    # One week's predictions are bounded by the player universe; check the
-    # bound before broadcasting them to every league partition.
-    if preds.count() <= BROADCAST_ROWS:
-        preds = F.broadcast(preds)
-    free = leagues.join(preds, "season").join(owned, ["league_id", "player_id"], "left_anti")
+    ids = preds.groupBy("pk").agg(F.collect_set("player_id").alias("predicted")).select(
+        parse_week_key("pk")[0].alias("season"), "predicted")
+    owned = (rosters(spark, root).where(F.col("season") == season).groupBy("league_id", "season")
+             .agg(F.array_remove(F.flatten(F.collect_list("players")), L.EMPTY_SLOT).alias("owned")))
+    free = (owned.join(ids, "season")
+            .select("league_id", F.explode(F.array_except("predicted", "owned")).alias("player_id"))
+            .join(preds.join(dim, "player_id", "left").select("player_id", "position", "p50"), "player_id"))
     w = Window.partitionBy("league_id", "position").orderBy(F.desc("p50")).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     repl = F.nth_value("p50", r).over(w)
@@ -333,16 +327,6 @@ def waiver_evor(spark: SparkSession, root: str, season: int | None = None,
     return waiver_candidates(spark, root, season, week, r)
 
 
-def run_waiver_scan(spark: SparkSession, root: str, store: str, season: int, week: int,
-                    r: int = 3) -> int:
-    """Upsert waiver suggestions on (league_id, player_id, season, week)."""
-    s = waiver_candidates(spark, root, season, week, r).select(
-        "league_id", "player_id", F.lit(season).alias("season"), F.lit(week).alias("week"),
-        "evor", F.lit("value over replacement").alias("reason"))
-    return merge_into_table(spark, f"{store}/waiver_suggestions", s,
-                            ["league_id", "player_id", "season", "week"], partition_by=["season", "week"])
-
-
 def week_view(spark: SparkSession, root: str, season: int | None = None, week: int | None = None,
               as_of: datetime | str | None = None) -> DataFrame:
     """Each league member's roster for a week with player details, opponent
