@@ -27,7 +27,8 @@ def root(data_dir):
 
 def test_conform_reduces_copies_before_the_shuffle(spark, root):
     plan = plan_of(facts.conform_player_weeks(spark, root), "simple")
-    assert "partial_max_by" in plan
+    before_the_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "partial_max(" in before_the_shuffle
 
 
 def test_history_scan_reads_only_needed_columns(spark, root):
