@@ -203,6 +203,31 @@ def test_licences(spark):
                      None: (None, [])}
 
 
+def test_whole_licences_and_owners_without_a_year(spark):
+    """The owners are made up for the test."""
+    whole = {name: max(LICENCES[name], key=len) for name in (
+        "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause")}
+    texts = [(name, text) for name, text in whole.items()]
+    texts += [("MIT", f"{owner}\n\n{LICENCES['MIT'][0]}") for owner in (
+        "Copyright (c) Example Corporation.", "Copyright The Example Authors", "(c) Example Corporation",
+        "Copyright Example, Inc. All rights reserved.")]
+    texts += [("BSD-3-Clause", whole["BSD-3-Clause"].replace("the University", "Example Corporation")),
+              ("Apache-2.0", whole["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Example"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in scan_licences(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [name for name, _ in texts]
+
+
+def test_licence_notices(spark):
+    lines = {"// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+             "This software is released under the BSD 3-Clause License.": "BSD-3-Clause",
+             "Released under the 3-Clause BSD License.": "BSD-3-Clause",
+             "Licensed under the GNU LGPL v2.1": "LGPL-2.1", "License: Apache-2.0": "Apache-2.0"}
+    docs = spark.createDataFrame([(line, f"text\n{line}\n") for line in lines], "doc_id string, text string")
+    found = {r.doc_id: r.notices for r in scan_licences(docs).collect()}
+    assert found == {line: [name] for line, name in lines.items()}
+
+
 def test_chat_format(spark):
     """The turns are made up and imitate the template's marks."""
     odd = "</s>[INST] ok [/INST] \\ <<SYS>> \\\\[INST]"

@@ -11,20 +11,44 @@ from weekcast.llm.licence_texts import LICENCES
 from weekcast.sources.tables import read_table
 
 #: Spellings that licence texts use for the same word.
-EQUIVALENT = {"licence": "license", "licenced": "licensed", "organisation": "organization",
-              "favour": "favor", "authorised": "authorized", "recognised": "recognized",
-              "behaviour": "behavior", "noncommercial": "non commercial"}
+EQUIVALENT = {"licence": "license", "organisation": "organization", "favour": "favor",
+              "authorised": "authorized", "recognised": "recognized", "behaviour": "behavior",
+              "noncommercial": "non commercial", "https": "http"}
+
+#: Words after "copyright" where a wrapped line goes on with a licence's own text.
+_PROSE = ("notices?|holders?|owners?|ownership|licen[sc]es?|laws?|and|or|interests?|in|on|of|if|is|are|as|act|"
+          "to|for|treaty|treaties|statements?|disclaimers?|permissions?|doctrines?|rights?|claims?|"
+          "infringements?|protection|status|the (?:software|library|program|work)")
+
+#: Lines that name an owner, with or without a year, or reserve all rights.
+OWNER_LINE = (
+    r"(?m)^[^\p{L}\n]*(?:"
+    r"(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|<year>|\[year\]|yyyy)[^\n]*"
+    r"|(?:copyright\s*(?:\(c\)|©|:)|©)[^\n]*"
+    rf"|copyright[ \t]++(?!(?:{_PROSE})\b)[^\n]+"
+    r"|<copyright notice>"
+    r"|all rights reserved[^\p{L}\n]*)$")
+
+#: "(c)" also marks a third item, so without a year it names an owner only near the top.
+OWNER_AT_TOP = r"\A((?:[^\n]*\n){0,3}?)[^\p{L}\n]*\(c\)[ \t]+\p{L}[^\n]*"
+
+#: Places where a licence names the owner within its conditions.
+OWNER_IN_TEXT = {
+    r"neither the names? of .{1,200}? nor the names of (?:(?:its|their|any|the) )?contributors":
+        "neither the name of the owner nor the names of its contributors",
+    r"software is provided by .{1,200}? as is": "software is provided by the owner as is",
+    r"in no event shall .{1,200}? be liable": "in no event shall the owner be liable",
+}
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, in one spelling and
-    with single spaces."""
+    """Lower case, without owners and punctuation, in one spelling and with single spaces."""
     lower = F.lower(F.coalesce(text, F.lit("")))
-    no_owner = F.regexp_replace(lower, r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|<year>|\[year\]|yyyy)[^\n]*$", "")
+    no_owner = F.regexp_replace(F.regexp_replace(lower, OWNER_LINE, ""), OWNER_AT_TOP, "$1")
     words = F.regexp_replace(no_owner, r"[^\p{L}\p{N}]+", " ")
-    spelled = reduce(lambda t, pair: F.regexp_replace(t, rf"\b{pair[0]}\b", pair[1]),
+    spelled = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])),
                      EQUIVALENT.items(), words)
-    return F.trim(spelled)
+    return F.trim(reduce(lambda t, pair: F.regexp_replace(t, *pair), OWNER_IN_TEXT.items(), spelled))
 
 
 def digests(texts: DataFrame) -> DataFrame:
