@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -193,6 +193,19 @@ def test_one_text_larger_than_a_shard(spark):
     assert sorted(counts.values()) == [11] * 6 + [12] * 2
 
 
+@pytest.mark.parametrize("hot, pairs, single", [(4000, 3000, 2000), (0, 6000, 0)])
+def test_small_texts_stay_together_where_shards_are_full(spark, hot, pairs, single):
+    texts = ["hot"] * hot + [f"pair {i // 2}" for i in range(2 * pairs)] + [f"single {i}" for i in range(single)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shard_documents(docs, shards=16).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {len(texts) // 16}
+    places = defaultdict(set)
+    for r in rows:
+        places[texts[r.doc_id]].add(r.shard)
+    assert sum(len(at) > 1 for text, at in places.items() if text != "hot") == 0
+    assert len(places["hot"]) <= -(-hot // (len(texts) // 16))
+
+
 def test_licences(spark):
     mit = LICENCES["MIT"][0]
     docs = spark.createDataFrame(

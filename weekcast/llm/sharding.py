@@ -1,12 +1,16 @@
 """Spread documents over shards of equal size, keeping equal texts together.
 
 Balanced label propagation: copies of a text are linked, every document starts
-in a shard of its own choice, and in each round linked documents move to the
-shard that holds most of their neighbours while it has room.
+in a shard of its own choice, and linked documents move to the shard that holds
+most of their neighbours while it has room.  Those turned away move together to
+shards with free places, until every text has its place.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import accumulate, count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,38 +29,80 @@ def _pick(values: list, index: Column) -> Column:
     return F.get(F.array(*(F.lit(v) for v in values)), index.cast("int"))
 
 
-def propagate(groups: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
-    """(text_key, shard, n): how many copies of each text lie in each shard.
+#: So many of the largest texts are placed one by one in each round.
+LARGEST = 1000
+
+#: Texts that want the same shard are let in by lots, as far as they fit.
+LOTS = 1000
+
 
-    A text's copies move towards the shard with most of them.  Where more want
-    to come than fit, each text sends the share that fits, rounded up for some
-    texts and down for others, so one huge text fills a shard and stays spread
-    over the others.
+def _pack(texts: list, room: list[int]) -> list[tuple]:
+    """Places for a few texts, largest first; takes their copies off ``room``.
+
+    Only a text that fits nowhere as a whole is divided, over the emptiest shards.
+    """
+    placed = []
+    for key, copies, home in texts:
+        while copies:
+            fitting = [s for s, free in enumerate(room) if free >= copies]
+            shard = (home if home in fitting else min(fitting, key=lambda s: room[s]) if fitting
+                     else max(range(len(room)), key=lambda s: room[s]))
+            n = min(copies, room[shard])
+            placed.append((key, shard, n))
+            room[shard] -= n
+            copies -= n
+    return placed
+
+
+def _drawn(room: list[int], salt: int) -> Column:
+    """A shard for each text, drawn in proportion to the free places."""
+    number = F.pmod(F.xxhash64("text_key", F.lit(f"shard {salt}")), F.lit(sum(room)))
+    ends = list(accumulate(room))
+    return F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= number))
+
+
+def propagate(groups: DataFrame, room: list[int]) -> DataFrame:
+    """(text_key, shard, n): how many copies of each text go to each shard.
+
+    ``groups`` has the same columns and says where the copies lie; ``room`` has
+    each shard's places, enough for all copies.  A copy takes up a place only
+    once its text is settled, so places that others leave count as free.  Every
+    round settles the largest texts left and all others that fit where they want
+    to go: first the shard with most of their copies, later one with free places.
     """
-    for _ in range(rounds):
-        held = _per_shard(groups, shards, F.sum("n"))
-        homes = groups.groupBy("text_key").agg(F.max_by(
-            "shard", F.struct("n", F.xxhash64("text_key", "shard"))).alias("home"))
-        wishes = groups.join(homes, "text_key")
-        moving = wishes.where("shard != home")
-        asked = _per_shard(moving.select(F.col("home").alias("shard"), "n"), shards, F.sum("n"))
-        if not any(asked):
+    spark, room = groups.sparkSession, list(room)
+    texts = groups.groupBy("text_key").agg(
+        F.sum("n").alias("copies"),
+        F.max_by("shard", F.struct("n", F.xxhash64("text_key", "shard"))).alias("home")).checkpoint()
+    packed, settled = [], []
+    for salt in count():
+        largest = texts.orderBy(F.desc("copies"), "text_key").limit(LARGEST).collect()
+        packed += _pack(largest, room)
+        if len(largest) < LARGEST or not sum(room):
             break
-        share = [min(1.0, max(0, capacity - h) / a) if a else 0.0 for h, a in zip(held, asked)]
-        dice = F.pmod(F.xxhash64("text_key", F.lit("share")), F.lit(1000)) / 1000
-        moved = F.when(F.col("shard") == F.col("home"), 0).otherwise(
-            F.least("n", F.floor(F.col("n") * _pick(share, F.col("home")) + dice * F.when(
-                _pick(share, F.col("home")) < 1, 1).otherwise(0))))
-        groups = (wishes.withColumn("moved", moved)
-                  .select("text_key", F.explode(F.array(
-                      F.struct("shard", (F.col("n") - F.col("moved")).alias("n")),
-                      F.struct(F.col("home").alias("shard"), F.col("moved").alias("n")))).alias("s"))
-                  .select("text_key", "s.*").groupBy("text_key", "shard").agg(F.sum("n").alias("n"))
-                  .where("n > 0").checkpoint())
-    return groups
-
-
-def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 3) -> DataFrame:
+        key, copies, _ = largest[-1]
+        lot = F.pmod(F.xxhash64("text_key", F.lit(f"lot {salt}")), F.lit(LOTS)).cast("int")
+        wishes = (texts.where((F.col("copies") < copies) | (F.col("copies") == copies) & (F.col("text_key") > key))
+                  .withColumn("home", _drawn(room, salt) if salt else F.col("home")).withColumn("lot", lot))
+        admitted = [LOTS] * len(room)
+        for shard, number, n in sorted(wishes.groupBy("home", "lot").agg(F.sum("copies")).collect()):
+            if number < admitted[shard]:
+                if n <= room[shard]:
+                    room[shard] -= n
+                else:
+                    admitted[shard] = number
+        fits = F.col("lot") < _pick(admitted, F.col("home"))
+        settled.append(wishes.where(fits).select("text_key", F.col("home").alias("shard"), F.col("copies").alias("n")))
+        texts = wishes.where(~fits).select("text_key", "copies", "home").checkpoint()
+    return reduce(DataFrame.unionByName, settled,
+                  spark.createDataFrame(packed, "text_key string, shard int, n long"))
+
+
+def _quota(total: int, shards: int) -> list[int]:
+    return [total // shards + (s < total % shards) for s in range(shards)]
+
+
+def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot and grown_shard for every input row.
 
     The law is "rows": shard counts differ by one at most.  ``size`` is the
@@ -80,8 +126,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 3) -> DataF
         F.count("*").alias("copies")).where("copies > 1")
     copies = nodes.join(linked.select("text_key"), "text_key", "left_semi")
     total = nodes.count()
-    placed = propagate(copies.groupBy("text_key", "shard").agg(F.count("*").alias("n")).checkpoint(),
-                       shards, -(-total // shards), rounds)
+    placed = propagate(copies.groupBy("text_key", "shard").agg(F.count("*").alias("n")),
+                       _quota(total, shards))
 
     # Copies are interchangeable: the first n of a text go to its first shard, and so on.
     plan = placed.groupBy("text_key").agg(
@@ -102,7 +148,7 @@ def _even_out(wanted: DataFrame, shards: int, total: int) -> DataFrame:
     """Move what exceeds a shard's quota, unlinked documents first, to free places."""
     rows = number_rows(wanted, ["shard"], ["loose", "text_key", "node"], "place")
     held = _per_shard(wanted, shards, F.count("*"))
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    quota = _quota(total, shards)
     surplus, free, over, room = [], [], 0, 0
     for have, most in zip(held, quota):
         surplus.append(over)
