@@ -96,6 +96,16 @@ def test_backtest_learned_counts(spark, data_dir, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/model_runs").count() == len(out)
 
 
+def test_quick_backtest_reports_each_season_and_its_radius(spark, data_dir, scratch_dir):
+    small = os.path.join(data_dir, "sf0.001")
+    out = model.backtest_rolling_learned_fast(spark, small, learner=TINY, store=scratch_dir)
+    assert out.columns == ["season", "n_train", "n", "q_alpha", "mae", "coverage"]
+    seasons = [r["season"] for r in model.design_matrix(spark, small).select("season").distinct().collect()]
+    rows = out.collect()
+    assert sorted(r["season"] for r in rows) == sorted(seasons)[1:]
+    assert all(r["q_alpha"] > 0 for r in rows)
+
+
 def test_linear_backtest_counts(spark, data_dir, scratch_dir):
     small = os.path.join(data_dir, "sf0.001")
     out = model.backtest_rolling_linear(spark, small, store=scratch_dir).collect()

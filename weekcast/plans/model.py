@@ -231,13 +231,14 @@ def train_cvplus(spark: SparkSession, root: str, store: str | None = None, learn
     return spark.createDataFrame(rows, "fold int, n_val long, mae double")
 
 
-def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
-                             store: str | None = None, max_workers: int = 32) -> DataFrame:
+def season_backtest(spark: SparkSession, root: str, learner=None,
+                    store: str | None = None, max_workers: int = 32) -> DataFrame:
     """Season-origin backtest of a learner: for each season with earlier
     rows, fit on earlier seasons, take q from that training set's blocked
     out-of-fold residuals, score the season.  The fits of all origins are
-    independent and run together.  One run row per origin (stage backtest,
-    metrics JSON) is appended to ``store/model_runs``."""
+    independent and run together.  A season whose earlier rows allow no
+    out-of-fold prediction is left out.  One run row per origin (stage
+    backtest, metrics JSON) is appended to ``store/model_runs``."""
     store = store or fresh_store(spark, "backtest")
     learner = learner or BoostedTrees()
     design = design_matrix(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
@@ -248,6 +249,9 @@ def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
     for s in seasons[1:]:
         train = fit_input(with_folds(design.where(F.col("season") < s)))
         folds = fold_jobs(train, learner, features)
+        if not folds:
+            train.unpersist()
+            continue
         plans.append((s, train, len(jobs), len(folds)))
         jobs += folds + [lambda t=train: learner.fit(t, features, n_trees=final_trees)]
     done = fit_many(jobs, max_workers=max_workers)
@@ -262,7 +266,7 @@ def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
                        F.avg(F.abs(F.col("y") - F.col("p50"))).alias("mae"),
                        F.avg(covered(F.col("y"), F.col("p50") - q, F.col("p50") + q)).alias("cov")).first()
         n_train = train.count()
-        out.append((s, n_train, m["n"], m["mae"], m["cov"]))
+        out.append((s, n_train, m["n"], q, m["mae"], m["cov"]))
         metrics = {"season": s, "n_train": n_train, "n": m["n"], "mae": m["mae"],
                    "coverage": m["cov"], "q_alpha": q}
         runs.append((f"backtest-{s}-{new_model_id('run')}", s, None, "backtest", "finished",
@@ -273,7 +277,26 @@ def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
             runs, "run_id string, season int, week int, stage string, status string, metrics string"),
             ["run_id"])
     design.unpersist()
-    return spark.createDataFrame(out, "season int, n_train long, n long, mae double, coverage double")
+    return spark.createDataFrame(
+        out, "season int, n_train long, n long, q_alpha double, mae double, coverage double")
+
+
+def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
+                             store: str | None = None, max_workers: int = 32) -> DataFrame:
+    """The season-origin backtest with the production learner."""
+    return season_backtest(spark, root, learner, store, max_workers).drop("q_alpha")
+
+
+#: Trees of each fit in the quick backtest.
+BACKTEST_TREES = 30
+
+
+def backtest_rolling_learned_fast(spark: SparkSession, root: str, learner=None,
+                                  store: str | None = None) -> DataFrame:
+    """The season-origin backtest of boosted trees over all seasons and rows, with
+    fewer trees than in production, and with each season's radius."""
+    learner = learner or BoostedTrees(n_trees=BACKTEST_TREES, final_trees=BACKTEST_TREES)
+    return season_backtest(spark, root, learner, store)
 
 
 def backtest_rolling_linear(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
