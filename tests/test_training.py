@@ -40,7 +40,11 @@ def test_train_job_writes_model_and_registry(spark, root, scratch_dir):
     doc = json.loads(reg["metrics"])
     assert reg["is_prod"] is False and doc["alpha"] == 0.15
     assert doc["q_alpha"] == pytest.approx(report["q_alpha"]) and doc["features"]
-    assert os.path.isdir(f"{scratch_dir}/models/{report['model_id']}")
+    stored = spark.read.parquet(f"{scratch_dir}/model_artifacts").where(
+        F.col("model_id") == report["model_id"]).first()
+    artifact = json.loads(stored["artifact"])
+    assert artifact["q_alpha"] == doc["q_alpha"] and artifact["features"] == doc["features"]
+    assert len(artifact["trees"]) == 1 + TINY.final_trees
     empty = model.design_matrix(spark, root).limit(0)
     assert model.run_train_cvplus(spark, empty, scratch_dir, TINY)["reason"] == "no_training_data"
 
@@ -106,6 +110,20 @@ def test_quick_backtest_reports_each_season_and_its_radius(spark, data_dir, scra
     assert all(r["q_alpha"] > 0 for r in rows)
 
 
+def test_quick_backtest_is_accurate(spark, data_dir, scratch_dir):
+    """Over seasons with enough rows: half the trailing mean's error at most, and
+    intervals that hold about 85 % of the rows."""
+    large = os.path.join(data_dir, "sf0.1")
+    out = model.backtest_rolling_learned_fast(spark, large, store=scratch_dir)
+    baseline = dict(model.design_matrix(spark, large).groupBy("season").agg(
+        F.avg(F.abs(F.col("y") - F.col("rolling_fp3")))).collect())
+    judged = [r for r in out.collect() if r["n_train"] >= 1000 and r["n"] >= 300]
+    assert len(judged) > 5
+    for r in judged:
+        assert r["mae"] <= baseline[r["season"]] / 2
+        assert 0.75 <= r["coverage"] <= 0.95
+
+
 def test_linear_backtest_counts(spark, data_dir, scratch_dir):
     small = os.path.join(data_dir, "sf0.001")
     out = model.backtest_rolling_linear(spark, small, store=scratch_dir).collect()

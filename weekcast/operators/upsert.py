@@ -59,12 +59,13 @@ def partial_update(target: DataFrame, batch: DataFrame, keys: Sequence[str],
          if c in columns else F.col(c)) for c in target.columns])
 
 
-def read_if_exists(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
-    """The table at ``path``, or None if nothing is there."""
+def read_if_exists(spark: SparkSession, path: str, kind: str = "parquet",
+                   **options: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is there or no file was written yet."""
     try:
-        return spark.read.format(kind).load(path)
+        return spark.read.options(**options).format(kind).load(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 

@@ -10,44 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.operators.forest import Forest
 from weekcast.plans.model import FALLBACK_RADIUS, design_matrix
 from weekcast.sources.tables import read_table
 
 
-class Forest:
-    """A stored model's trees as arrays, to score many rows at once."""
-
-    def __init__(self, artifact: dict, columns: list[str]):
-        radius = artifact.get("q_alpha")
-        self.radius = float(FALLBACK_RADIUS if radius is None else radius)
-        # Features without a column read the last one, which holds zeros.
-        at = {name: place for place, name in enumerate(columns)}
-        self.trees = []
-        for nodes in artifact["trees"]:
-            size = 1 + max(node["node"] for node in nodes)
-            feature, step = np.full(size, len(columns)), np.zeros((size, 2), np.int64)
-            threshold, value = np.zeros(size), np.zeros(size)
-            for node in nodes:
-                number = node["node"]
-                if "value" in node:
-                    value[number], step[number] = node["value"], number
-                else:
-                    feature[number] = at.get(node["feature"], len(columns))
-                    threshold[number] = node["threshold"]
-                    step[number] = node["no"], node["yes"]
-            self.trees.append((feature, threshold, step, value))
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        total, rows = np.zeros(len(x)), np.arange(len(x))
-        for feature, threshold, step, value in self.trees:
-            node = np.zeros(len(x), np.int64)
-            while ((after := step[node, (x[rows, feature[node]] < threshold[node]).astype(int)])
-                   != node).any():
-                node = after
-            total += value[node]
-        return total
-
-
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Error and interval coverage of every registered tree model in each season.
 
@@ -61,15 +28,18 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
         F.max("is_prod").alias("is_prod"))
     stored = read_table(spark, root, "model_artifacts").select("model_id", "artifact").join(
         models, "model_id").dropDuplicates(["model_id"]).collect()
-    forests = {r["model_id"]: Forest(json.loads(r["artifact"]), columns) for r in stored}
+    documents = {r["model_id"]: json.loads(r["artifact"]) for r in stored}
+    forests = {model_id: Forest(told["trees"], columns) for model_id, told in documents.items()}
+    radii = {model_id: float(FALLBACK_RADIUS if told.get("q_alpha") is None else told["q_alpha"])
+             for model_id, told in documents.items()}
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = np.c_[batch[columns].to_numpy(float), np.zeros(len(batch))]
-            y = batch["y"].to_numpy()
+            x, y = batch[columns].to_numpy(float), batch["y"].to_numpy()
             for model_id, forest in forests.items():
                 p50 = forest.predict(x)
-                inside = (p50 - forest.radius <= y) & (y <= p50 + forest.radius)
+                radius = radii[model_id]
+                inside = (p50 - radius <= y) & (y <= p50 + radius)
                 yield pd.DataFrame({"season": batch["season"], "n": 1, "error": np.abs(y - p50),
                                     "inside": inside.astype(int)}).groupby(
                     "season", as_index=False).sum().assign(model_id=model_id)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weekcast.operators.conform import STAT_COLUMNS, TARGET
 from weekcast.operators.context import attach_dvp, attach_schedule, schedule_long
 from weekcast.operators.history import history_features
+from weekcast.operators.upsert import read_if_exists
 from weekcast.plans import common
 from weekcast.sources.tables import read_table, require_columns
 
@@ -115,9 +116,9 @@ def run_build_features(spark: SparkSession, root: str, out: str, season: int, we
                            read_table(spark, root, "game_schedule"),
                            read_table(spark, root, "pos_defense"), season, week)
     write_feature_partitions(df, out)
-    written = spark.read.parquet(out).where((F.col("season") == season) & (F.col("week") == week))
-    by_pos = {r["position"]: r["n"] for r in
-              written.groupBy("position").agg(F.count(F.lit(1)).alias("n")).collect()}
+    written = stored_features(spark, out, season, week)
+    by_pos = {} if written is None else {r["position"]: r["n"] for r in written.groupBy(
+        "position").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = sum(by_pos.values())
     by_pos = dict(sorted(((k, v) for k, v in by_pos.items() if k is not None),
                          key=lambda kv: (-kv[1], kv[0])))
@@ -125,7 +126,22 @@ def run_build_features(spark: SparkSession, root: str, out: str, season: int, we
 
 
 def run_features_history(spark: SparkSession, root: str, out: str) -> None:
-    write_feature_partitions(features_history(spark, root), out)
+    """Feature job for all history: every week's partition at once.  A week has at most
+    one row per player, so one task writes it, as one file."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_feature_partitions(features_history(spark, root).repartition(tasks, "season", "week"), out)
+
+
+def stored_features(spark: SparkSession, path: str, season: int | None = None,
+                    week: int | None = None) -> DataFrame | None:
+    """Feature rows that the feature jobs stored at ``path``, or those of one season or
+    week, of which Spark lists and reads the partitions alone.  None if there are no rows."""
+    part = path if season is None else f"{path}/season={season}"
+    part = part if week is None else f"{part}/week={week}"
+    rows = read_if_exists(spark, part, basePath=path)
+    if rows is None:
+        return None
+    return None if rows.isEmpty() else rows
 
 
 def position_counts_of(df: DataFrame) -> DataFrame:

@@ -10,16 +10,15 @@ q_alpha (their 85% quantile) of a symmetric interval p50 +- q_alpha.
 from __future__ import annotations
 
 import json
-import math
 import secrets
 import time
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.evaluate import covered
-from weekcast.operators.folds import time_folds_of, usable_folds
+from weekcast.operators.folds import DEFAULT_FOLDS, time_folds_of, usable_folds
 from weekcast.operators.learners import BoostedTrees, Linear, TrailingMean, fit_many
 from weekcast.operators.quantiles import approx_quantile, exact_quantile, expanding_quantiles
 from weekcast.operators.upsert import merge_into_table
@@ -81,48 +80,45 @@ def fold_metrics(oof: DataFrame) -> DataFrame:
             .select(F.col("fold").cast("int"), "n_val", "mae"))
 
 
-ROWS_PER_FIT_PARTITION = 200_000
-
-
-def fit_input(rows: DataFrame) -> DataFrame:
-    """Cache training rows in partitions of about ROWS_PER_FIT_PARTITION
-    rows: boosting runs many small jobs over its input, and partitions sized
-    to the data (not to the shuffle setting) keep each job's task count in
-    proportion to the work."""
-    n = rows.count()
-    parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
-    fitted = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted.count()
-    return fitted
-
-
-def fold_jobs(rows: DataFrame, learner, features: list[str]) -> list:
-    """One fit-and-predict job per usable fold (a model fitted on the other
-    folds predicts the fold)."""
-    folds = [r["fold"] for r in usable_folds(rows).select("fold").orderBy("fold").collect()]
-
-    def job(i):
-        return lambda: learner.fit(rows.where(F.col("fold") != i), features).transform(
-            rows.where(F.col("fold") == i))
-
-    return [job(i) for i in folds]
-
-
-def pooled(parts: list[DataFrame], rows: DataFrame) -> DataFrame:
-    if not parts:
-        return rows.limit(0).withColumn("p50", F.lit(None).cast("double")).withColumn(
-            "residual", F.lit(None).cast("double"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("residual", F.col("y") - F.col("p50"))
-
-
-def cross_validate(rows: DataFrame, learner, features: list[str]) -> DataFrame:
-    """Out-of-fold predictions: every row of a usable fold predicted by a
-    model fitted on the other folds.  Fits run concurrently."""
-    rows = fit_input(rows)
-    return pooled(fit_many(fold_jobs(rows, learner, features)), rows)
+#: Fits of one cross-validation: one for each time block, then the final fit.
+FITS = DEFAULT_FOLDS + 1
+
+
+def with_fits(design: DataFrame, origins: Sequence[int | None] = (None,)) -> DataFrame:
+    """Rows with the fits that learn from them (``trains``) and that predict them
+    (``predicts``), for one cross-validation before each origin.
+
+    Origin i stands for the rows of earlier seasons, or for all rows if it is None.  Its
+    fit ``i * FITS + fold`` learns from the other time blocks and predicts its own.  Its
+    last fit learns from all of them and predicts the origin's season.  The fits depend
+    on the period alone, so only the calendar reaches the driver.
+    """
+    spark = design.sparkSession
+    calendar = [tuple(r) for r in design.select("season", "week").distinct().collect()]
+    before = [(i, s, w) for i, origin in enumerate(origins) for s, w in calendar
+              if origin is None or s < origin]
+    folds = time_folds_of(spark.createDataFrame(before, "origin int, season int, week int"),
+                          within=["origin"]).collect()
+    trains, predicts = {p: [] for p in calendar}, {p: [] for p in calendar}
+    used: dict[int, set] = {}
+    for r in folds:
+        used.setdefault(r["origin"], set()).add(r["fold"])
+    for r in folds:
+        first, period = r["origin"] * FITS, (r["season"], r["week"])
+        trains[period] += [first + f for f in used[r["origin"]] if f != r["fold"]] + [first + FITS - 1]
+        predicts[period].append(first + r["fold"])
+    for i, origin in enumerate(origins):
+        for period in calendar:
+            if period[0] == origin:
+                predicts[period].append(i * FITS + FITS - 1)
+    told = spark.createDataFrame([(*p, trains[p], predicts[p]) for p in calendar],
+                                 "season int, week int, trains array<int>, predicts array<int>")
+    return design.join(F.broadcast(told), ["season", "week"])
+
+
+def final_fits(n_origins: int) -> list[bool]:
+    """Which fits are the last of their origin."""
+    return ([False] * DEFAULT_FOLDS + [True]) * n_origins
 
 
 # ---------------------------------------------------------------- queries
@@ -163,9 +159,13 @@ def conformal_radius_approx(spark: SparkSession, root: str) -> DataFrame:
 def oof_predictions(spark: SparkSession, root: str, learner=None) -> DataFrame:
     """Out-of-fold predictions of the boosted-tree learner."""
     learner = learner or BoostedTrees()
-    rows = with_folds(design_matrix(spark, root))
-    oof = cross_validate(rows, learner, feature_names(rows))
-    return oof.select(*KEYS, "fold", "y", "p50", "residual")
+    design = design_matrix(spark, root).persist()
+    # Without the final fit, which predicts no training row.
+    rows = with_fits(design).withColumn("trains", F.array_remove("trains", FITS - 1))
+    oof = learner.predict_many(rows, KEYS, feature_names(design), final_fits(1)[:-1]).predictions
+    design.unpersist()
+    return oof.select(*KEYS, F.col("fit").alias("fold"), "y", "p50",
+                      (F.col("y") - F.col("p50")).alias("residual"))
 
 
 def backtest_rolling_origin(spark: SparkSession, root: str) -> DataFrame:
@@ -185,30 +185,39 @@ def new_model_id(prefix: str = "xgb") -> str:
     return f"{prefix}-{int(time.time())}-{secrets.token_hex(4)}"
 
 
+def radius_of(oof: DataFrame) -> float | None:
+    """The radius that holds 1 - ALPHA of the absolute out-of-fold residuals."""
+    return exact_quantile(oof.select(F.abs(F.col("y") - F.col("p50")).alias("r")), "r", 1.0 - ALPHA)[1]
+
+
 def run_train_cvplus(spark: SparkSession, design: DataFrame, store: str, learner=None,
                      label: str | None = None) -> dict:
-    """Training job: blocked CV, pooled-residual radius, final fit, saved
-    model and a registry row (is_prod false) upserted into
-    ``store/model_registry``.  Exits with reason no_training_data when the
+    """Training job: blocked CV, pooled-residual radius and final fit.
+
+    The model goes to ``store/model_artifacts`` as one JSON document with its trees,
+    radius and feature list, and a registry row (is_prod false) to
+    ``store/model_registry``.  Rows of a single period allow no out-of-fold prediction;
+    their model gets the fallback radius.  Exits with reason no_training_data when the
     design matrix is empty."""
     learner = learner or BoostedTrees()
-    rows = fit_input(with_folds(design))
-    if rows.isEmpty():
+    design = design.persist()
+    n_train = design.count()
+    if not n_train:
+        design.unpersist()
         return {"ok": False, "reason": "no_training_data"}
-    features = feature_names(rows)
-    final_trees = getattr(learner, "final_trees", None)
-    # The final fit and the fold fits are independent: run them together.
-    jobs = fold_jobs(rows, learner, features)
-    done = fit_many(jobs + [lambda: learner.fit(rows, features, n_trees=final_trees)])
-    final = done[-1]
-    oof = pooled(done[:-1], rows).persist(StorageLevel.MEMORY_AND_DISK)
-    metrics = [(r["fold"], r["n_val"], r["mae"]) for r in fold_metrics(oof).orderBy("fold").collect()]
-    if not metrics:
-        return {"ok": False, "reason": "no_training_data"}
-    _, q_alpha = exact_quantile(oof.select(F.abs("residual").alias("r")), "r", 1.0 - ALPHA)
-    model_id = new_model_id(getattr(learner, "name", "xgb"))
-    final.save(f"{store}/models/{model_id}")
-    cv_mae = sum(m[2] for m in metrics) / len(metrics)
+    features = feature_names(design)
+    fitted = learner.predict_many(with_fits(design), KEYS, features, final_fits(1))
+    design.unpersist()
+    oof = fitted.predictions.withColumnRenamed("fit", "fold")
+    metrics = [tuple(r) for r in fold_metrics(oof).orderBy("fold").collect()]
+    radius = radius_of(oof)
+    q_alpha = FALLBACK_RADIUS if radius is None else radius
+    model_id = new_model_id(learner.name)
+    artifact = {"trees": fitted.trees(FITS - 1), "q_alpha": q_alpha, "features": features}
+    merge_into_table(spark, f"{store}/model_artifacts", spark.createDataFrame(
+        [(model_id, json.dumps(artifact))], "model_id string, artifact string"),
+        ["model_id"], partition_by=["model_id"])
+    cv_mae = sum(m[2] for m in metrics) / len(metrics) if metrics else None
     doc = {"cv_mae": cv_mae, "q_alpha": q_alpha, "alpha": ALPHA,
            "folds": [{"fold": f, "mae": m, "n_val": n} for f, n, m in metrics],
            "features": features}
@@ -216,10 +225,8 @@ def run_train_cvplus(spark: SparkSession, design: DataFrame, store: str, learner
         [(model_id, label or "cvplus", json.dumps(doc), False, None, None)],
         "model_id string, label string, metrics string, is_prod boolean, prod_week int, prod_season int")
     merge_into_table(spark, f"{store}/model_registry", row, ["model_id"])
-    oof.unpersist()
-    rows.unpersist()
     return {"ok": True, "model_id": model_id, "q_alpha": q_alpha, "folds": metrics,
-            "features": features}
+            "features": features, "n_train": n_train}
 
 
 def train_cvplus(spark: SparkSession, root: str, store: str | None = None, learner=None) -> DataFrame:
@@ -227,68 +234,59 @@ def train_cvplus(spark: SparkSession, root: str, store: str | None = None, learn
     (fold, n_val, mae)."""
     store = store or fresh_store(spark, "train")
     report = run_train_cvplus(spark, design_matrix(spark, root), store, learner)
-    rows = [(f, n, m) for f, n, m in report.get("folds", [])]
-    return spark.createDataFrame(rows, "fold int, n_val long, mae double")
+    return spark.createDataFrame(report.get("folds", []), "fold int, n_val long, mae double")
 
 
 def season_backtest(spark: SparkSession, root: str, learner=None,
-                    store: str | None = None, max_workers: int = 32) -> DataFrame:
+                    store: str | None = None) -> DataFrame:
     """Season-origin backtest of a learner: for each season with earlier
     rows, fit on earlier seasons, take q from that training set's blocked
-    out-of-fold residuals, score the season.  The fits of all origins are
-    independent and run together.  A season whose earlier rows allow no
-    out-of-fold prediction is left out.  One run row per origin (stage
-    backtest, metrics JSON) is appended to ``store/model_runs``."""
+    out-of-fold residuals, score the season.  The fits of all origins grow
+    together.  A season whose earlier rows allow no out-of-fold prediction
+    is left out.  One run row per origin (stage backtest, metrics JSON) is
+    appended to ``store/model_runs``."""
     store = store or fresh_store(spark, "backtest")
     learner = learner or BoostedTrees()
-    design = design_matrix(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    features = feature_names(design)
-    seasons = [r["season"] for r in design.select("season").distinct().orderBy("season").collect()]
-    final_trees = getattr(learner, "final_trees", None)
-    plans, jobs = [], []
-    for s in seasons[1:]:
-        train = fit_input(with_folds(design.where(F.col("season") < s)))
-        folds = fold_jobs(train, learner, features)
-        if not folds:
-            train.unpersist()
-            continue
-        plans.append((s, train, len(jobs), len(folds)))
-        jobs += folds + [lambda t=train: learner.fit(t, features, n_trees=final_trees)]
-    done = fit_many(jobs, max_workers=max_workers)
-    out, runs = [], []
-    for s, train, start, n_folds in plans:
-        oof = pooled(done[start:start + n_folds], train)
-        model = done[start + n_folds]
-        _, q = exact_quantile(oof.select(F.abs("residual").alias("r")), "r", 1.0 - ALPHA)
-        q = FALLBACK_RADIUS if q is None else q
-        scored = model.transform(design.where(F.col("season") == s))
-        m = scored.agg(F.count(F.lit(1)).alias("n"),
-                       F.avg(F.abs(F.col("y") - F.col("p50"))).alias("mae"),
-                       F.avg(covered(F.col("y"), F.col("p50") - q, F.col("p50") + q)).alias("cov")).first()
-        n_train = train.count()
-        out.append((s, n_train, m["n"], q, m["mae"], m["cov"]))
-        metrics = {"season": s, "n_train": n_train, "n": m["n"], "mae": m["mae"],
-                   "coverage": m["cov"], "q_alpha": q}
-        runs.append((f"backtest-{s}-{new_model_id('run')}", s, None, "backtest", "finished",
-                     json.dumps(metrics)))
-        train.unpersist()
-    if runs:
-        merge_into_table(spark, f"{store}/model_runs", spark.createDataFrame(
-            runs, "run_id string, season int, week int, stage string, status string, metrics string"),
-            ["run_id"])
+    design = design_matrix(spark, root).persist()
+    sizes = dict(design.groupBy("season").count().collect())
+    origins = sorted(sizes)[1:]
+    report = "season int, n_train long, n long, q_alpha double, mae double, coverage double"
+    if not origins:
+        design.unpersist()
+        return spark.createDataFrame([], report)
+    told = learner.predict_many(with_fits(design, origins), KEYS, feature_names(design),
+                                final_fits(len(origins))).predictions
     design.unpersist()
-    return spark.createDataFrame(
-        out, "season int, n_train long, n long, q_alpha double, mae double, coverage double")
+    told = told.select("y", "p50", (F.col("fit") % FITS == FITS - 1).alias("last"),
+                       F.floor(F.col("fit") / FITS).cast("int").alias("origin"))
+    radii = fit_many([lambda i=i: radius_of(told.where(~F.col("last") & (F.col("origin") == i)))
+                      for i in range(len(origins))])
+    known = [(i, s, sum(n for t, n in sizes.items() if t < s), q)
+             for i, (s, q) in enumerate(zip(origins, radii)) if q is not None]
+    told = told.where("last").join(F.broadcast(spark.createDataFrame(
+        known, "origin int, season int, n_train long, q_alpha double")), "origin")
+    q = F.col("q_alpha")
+    out = told.groupBy("season", "n_train", "q_alpha").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("y") - F.col("p50"))).alias("mae"),
+        F.avg(covered(F.col("y"), F.col("p50") - q, F.col("p50") + q)).alias("coverage")).select(
+        "season", "n_train", "n", "q_alpha", "mae", "coverage").collect()
+    runs = [(f"backtest-{r['season']}-{new_model_id('run')}", r["season"], None, "backtest",
+             "finished", json.dumps(r.asDict())) for r in out]
+    spark.createDataFrame(
+        runs, "run_id string, season int, week int, stage string, status string, metrics string"
+    ).write.mode("append").parquet(f"{store}/model_runs")
+    return spark.createDataFrame(out, report)
 
 
 def backtest_rolling_learned(spark: SparkSession, root: str, learner=None,
-                             store: str | None = None, max_workers: int = 32) -> DataFrame:
+                             store: str | None = None) -> DataFrame:
     """The season-origin backtest with the production learner."""
-    return season_backtest(spark, root, learner, store, max_workers).drop("q_alpha")
+    return season_backtest(spark, root, learner, store).drop("q_alpha")
 
 
-#: Trees of each fit in the quick backtest.
-BACKTEST_TREES = 30
+#: Trees of each fit in the quick backtest: with a learning rate of 0.07, the mean's share
+#: of a prediction has faded to 0.3 % by then.
+BACKTEST_TREES = 80
 
 
 def backtest_rolling_learned_fast(spark: SparkSession, root: str, learner=None,

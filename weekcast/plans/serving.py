@@ -15,9 +15,9 @@ from weekcast.functions.odds import implied_win_prob
 from weekcast.operators import league as L
 from weekcast.operators.evaluate import interval_report
 from weekcast.operators.latest import latest_per_key
-from weekcast.operators.learners import BoostedTreesModel, TrailingMeanModel
+from weekcast.operators.forest import forest_prediction
+from weekcast.operators.learners import TrailingMeanModel
 from weekcast.operators.registry import model_features, promote_latest, select_model as choose
-from weekcast.operators.tree_scores import forest_score
 from weekcast.operators.upsert import (
     BUCKET_COLUMN,
     merge_into_table,
@@ -25,7 +25,7 @@ from weekcast.operators.upsert import (
     upsert_rows,
 )
 from weekcast.plans import common
-from weekcast.plans.features import build_features as features_week
+from weekcast.plans.features import build_features as features_week, run_build_features, stored_features
 from weekcast.plans.league import rosters
 from weekcast.sources.tables import read_table
 
@@ -98,8 +98,11 @@ def reindex(df: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
                                else F.lit(None).cast("double")).alias(c) for c in features])
 
 
-def known_models(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The landed registry, with the rows that jobs keep in ``store`` in place of theirs."""
+def known_models(spark: SparkSession, root: str | None, store: str | None = None) -> DataFrame | None:
+    """The landed registry, with the rows that jobs keep in ``store`` in place of theirs.
+    Without a ``root`` only the stored rows count; None if there are none."""
+    if root is None:
+        return read_if_exists(spark, f"{store}/model_registry")
     landed = registry(spark, root)
     stored = read_if_exists(spark, f"{store}/model_registry") if store else None
     return landed if stored is None else upsert_rows(
@@ -139,43 +142,66 @@ def score_baseline_interval(spark: SparkSession, root: str, season: int | None =
     return interval_rows(scored, season, week, q, as_of)
 
 
+def model_document(spark: SparkSession, root: str | None, store: str | None, model_id: str | None) -> dict | None:
+    """The stored trees, q_alpha and features of a model, from ``store`` or else landed."""
+    tables = [read_if_exists(spark, f"{store}/model_artifacts") if store else None,
+              read_table(spark, root, "model_artifacts") if root else None]
+    for table in tables:
+        row = None if table is None else table.where(F.col("model_id") == model_id).select("artifact").first()
+        if row is not None:
+            return json.loads(row["artifact"])
+    return None
+
+
+def score_features(rows: DataFrame, document: dict | None, season: int, week: int,
+                   as_of: datetime) -> DataFrame:
+    """Interval rows of a week's features by a stored model: the sum of its trees, in
+    which a null or unknown feature counts as 0, and its q_alpha (4.0 when absent) as
+    radius.  No rows without a model."""
+    if document is None:
+        return interval_rows(rows.withColumn("p50", F.lit(0.0)).limit(0), season, week, 0.0, as_of)
+    q = document.get("q_alpha")
+    scored = rows.withColumn("p50", forest_prediction(document["trees"], rows.columns))
+    return interval_rows(scored, season, week, FALLBACK_RADIUS if q is None else q, as_of)
+
+
 def score_week(spark: SparkSession, root: str, season: int | None = None, week: int | None = None,
                as_of: datetime | str | None = None, store: str | None = None) -> DataFrame:
     """Score a week with the selected model and its interval radius.
 
     The selection covers the landed registry and the models trained into
-    ``store``.  A landed model is the artifact of its id: a sum of decision
-    trees, in which a null or unknown feature counts as 0.  The radius is the
-    model's q_alpha, 4.0 when absent.  Without features or a stored model
-    there are no rows.
+    ``store``.  Without features or a stored model there are no rows.
     """
     season, week = common.resolve_period(spark, root, season, week)
     as_of = common.as_timestamp(as_of, first_kickoff(spark, root, season, week))
-    model_id, q, names = chosen_model(spark, known_models(spark, root, store))
-    rows = features_week(spark, root, season, week)
-    row = read_table(spark, root, "model_artifacts").where(F.col("model_id") == model_id).first()
-    if row is not None:
-        artifact = json.loads(row["artifact"])
-        q = artifact.get("q_alpha")
-        scored = rows.withColumn("p50", forest_score(artifact["trees"], rows.columns))
-    elif model_id and store and names and read_if_exists(
-            spark, f"{store}/models/{model_id}/metadata", "text") is not None:
-        aligned = reindex(rows, names, ["season", "week", "player_id"]).na.fill(0.0, subset=names)
-        scored = BoostedTreesModel.load(f"{store}/models/{model_id}", names).transform(aligned)
-    else:
-        scored = rows.withColumn("p50", F.lit(0.0)).limit(0)
-    return interval_rows(scored, season, week, FALLBACK_RADIUS if q is None else q, as_of)
+    model_id, _, _ = chosen_model(spark, known_models(spark, root, store))
+    return score_features(features_week(spark, root, season, week),
+                          model_document(spark, root, store, model_id), season, week, as_of)
 
 
-def run_score_week(spark: SparkSession, root: str, store: str, season: int, week: int,
+def run_score_week(spark: SparkSession, root: str | None, store: str, season: int, week: int,
                    as_of: datetime | str | None = None) -> dict:
-    """Scoring job: score a week and upsert it into ``store/pred_cache``.  Exits with
-    reason no_features or no_model when the week or the registry has no rows."""
-    if features_week(spark, root, season, week).isEmpty():
+    """Scoring job: score a week's stored features and upsert them into ``store/pred_cache``.
+
+    Reads the partition that the feature job wrote to ``store/features``, and runs that
+    job first if the week is missing there.  Without a ``root`` it works from the store
+    alone, and ``as_of`` defaults to now.  Exits with reason no_features or no_model when
+    the week or the registry has no rows."""
+    rows = stored_features(spark, f"{store}/features", season, week)
+    if rows is None and root is not None:
+        run_build_features(spark, root, f"{store}/features", season, week)
+        rows = stored_features(spark, f"{store}/features", season, week)
+    if rows is None:
         return {"ok": False, "reason": "no_features"}
-    n = run_cache_upsert(spark, score_week(spark, root, season, week, as_of, store),
-                         f"{store}/pred_cache")
-    return {"ok": True, "rows": n} if n else {"ok": False, "reason": "no_model"}
+    models = known_models(spark, root, store)
+    model_id = None if models is None else chosen_model(spark, models)[0]
+    document = model_document(spark, root, store, model_id)
+    if document is None:
+        return {"ok": False, "reason": "no_model"}
+    now = datetime.now(timezone.utc)
+    as_of = common.as_timestamp(as_of, first_kickoff(spark, root, season, week) if root else now)
+    n = run_cache_upsert(spark, score_features(rows, document, season, week, as_of), f"{store}/pred_cache")
+    return {"ok": True, "rows": n, "model_id": model_id}
 
 
 def pred_cache_upsert(spark: SparkSession, root: str, season: int | None = None,
@@ -218,15 +244,17 @@ def joined_predictions(spark: SparkSession, root: str) -> DataFrame:
     return preds.join(actual, ["season", "week", "player_id"])
 
 
-def validate_week(spark: SparkSession, root: str, season: int, week: int,
-                  stored: DataFrame | None = None) -> DataFrame:
-    """Report on a week's predictions: the ``stored`` ones, else the landed cache's."""
+def validate_week(spark: SparkSession, root: str | None, season: int, week: int,
+                  stored: DataFrame | None = None, actual: DataFrame | None = None) -> DataFrame:
+    """Report on a week's predictions: the ``stored`` ones, else the landed cache's.
+    ``actual`` holds player_id and y of the week; by default they come from the raw feed."""
     preds = (cache(spark, root) if stored is None else stored).where(F.col("pk") == week_key(season, week)).select(
         decode_player_key("sk").alias("player_id"), "p50", "lo", "hi")
-    actual = common.facts(spark, root, ["fantasy_points_ppr"]).where(
-        (F.col("season") == season) & (F.col("week") == week)
-        & F.col("fantasy_points_ppr").isNotNull()).select(
-        "player_id", F.col("fantasy_points_ppr").alias("y"))
+    if actual is None:
+        actual = common.facts(spark, root, ["fantasy_points_ppr"]).where(
+            (F.col("season") == season) & (F.col("week") == week)
+            & F.col("fantasy_points_ppr").isNotNull()).select(
+            "player_id", F.col("fantasy_points_ppr").alias("y"))
     j = preds.join(actual, "player_id").withColumns({"season": F.lit(season), "week": F.lit(week)})
     return interval_report(j, ["season", "week"]).select(*REPORT_COLUMNS)
 
@@ -238,17 +266,20 @@ def validate_promote(spark: SparkSession, root: str, season: int | None = None,
     return validate_week(spark, root, season, week)
 
 
-def run_validate_promote(spark: SparkSession, root: str, store: str, season: int, week: int,
-                         registry_path: str | None = None) -> dict:
+def run_validate_promote(spark: SparkSession, root: str | None, store: str, season: int, week: int,
+                         registry_path: str | None = None, actual: DataFrame | None = None) -> dict:
     """Validation job: report, append a run row (stage validate, status
     finished, metrics JSON, started/ended), and when coverage is in band
     promote the latest id in the stored registry.  Predictions that jobs
-    stored for the week are judged before those of the landed cache."""
+    stored for the week are judged before those of the landed cache.  Without a
+    ``root`` the store alone is read, and ``actual`` gives the week's player_id and y."""
     started = datetime.now(timezone.utc)
     stored = read_if_exists(spark, f"{store}/pred_cache")
     if stored is not None and stored.where(F.col("pk") == week_key(season, week)).isEmpty():
         stored = None
-    rows = validate_week(spark, root, season, week, stored).collect()
+    if stored is None and root is None:
+        return {"ok": False, "reason": "no_overlap"}
+    rows = validate_week(spark, root, season, week, stored, actual).collect()
     if not rows:
         return {"ok": False, "reason": "no_overlap"}
     metrics = {k: rows[0][k] for k in REPORT_COLUMNS}
