@@ -49,9 +49,9 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def id_directory(leaves: DataFrame) -> DataFrame:
-    """(tree, word, bits, extra, before): each tree's bitmap of ids in words of 64, with
-    the number of leaves before the word.  ``extra`` lists bits that stand for several
-    leaves, and how many more."""
+    """(tree, word, bits, extra, before, n): each tree's bitmap of ids in words of 64, with
+    the number of leaves before the word and in the tree.  ``extra`` lists bits that stand
+    for several leaves, and how many more."""
     bit = F.expr("shiftleft(1L, int(doc_id & 63))")
     words = (leaves.groupBy("tree", "doc_id").agg(F.count("*").alias("n"))
              .groupBy("tree", F.shiftright("doc_id", 6).alias("word"))
@@ -62,11 +62,13 @@ def id_directory(leaves: DataFrame) -> DataFrame:
                      "id-words")
     earlier = Window.partitionBy("tree").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = ranged.groupBy("tree", "part").agg(F.sum("n").alias("n")).select(
-        "tree", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+        "tree", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
+        F.sum("n").over(Window.partitionBy("tree")).alias("size"))
     inside = Window.partitionBy("tree", "part").orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
     return (ranged.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0)))
             .join(parts, ["tree", "part"])
-            .select("tree", "word", "bits", "extra", (F.col("start") + F.col("inside")).alias("before")))
+            .select("tree", "word", "bits", "extra", (F.col("start") + F.col("inside")).alias("before"),
+                    F.col("size").alias("n")))
 
 
 def placed(leaves: DataFrame) -> DataFrame:
@@ -74,12 +76,11 @@ def placed(leaves: DataFrame) -> DataFrame:
     directory = _stored(id_directory(leaves), "id-directory")
     below = F.expr("~shiftleft(-1L, int(doc_id & 63)) & bits")
     more = F.expr("aggregate(filter(extra, x -> x.bit < int(doc_id & 63)), 0L, (s, x) -> s + x.more)")
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("n"))
     ranked = (leaves.withColumn("word", F.shiftright("doc_id", 6))
               .join(directory, ["tree", "word"])
               .withColumn("place", F.col("before") + F.bit_count(below) + more)
               .withColumn("repeated", F.expr("exists(extra, x -> x.bit = int(doc_id & 63))"))
-              .select(*leaves.columns, "place", "repeated").join(sizes, "tree"))
+              .select(*leaves.columns, "n", "place", "repeated"))
     if directory.where(F.size("extra") > 0).isEmpty():
         return ranked.drop("repeated")
     # Rows that share an id follow each other in order of their digests.
@@ -161,8 +162,8 @@ def slot_arrays(nodes: DataFrame) -> list[DataFrame]:
 
 
 def _paths(stages: list[DataFrame], steps: DataFrame) -> DataFrame:
-    """(tree, block, steps) for the first stage's arrays: the steps from each array's top
-    to the root, given those of the trees' tops (tree, steps)."""
+    """(tree, subroot, block, steps) for the first stage's arrays: the steps from each
+    array's top to the root, given those of the trees' tops (tree, subroot, steps)."""
     steps = steps.withColumn("block", F.lit(0).cast("long"))
     for arrays in reversed(stages[1:]):
 
@@ -172,11 +173,12 @@ def _paths(stages: list[DataFrame], steps: DataFrame) -> DataFrame:
                     levels = levels_of(r["digests"].hex(), r["n"])
                     size = len(r["digests"]) // 32
                     yield pa.RecordBatch.from_pydict({
-                        "tree": [r["tree"]] * size, "block": [r["block"] * SLOTS + i for i in range(size)],
+                        "tree": [r["tree"]] * size, "subroot": [r["subroot"]] * size,
+                        "block": [r["block"] * SLOTS + i for i in range(size)],
                         "steps": [steps_of(levels, i) + r["steps"] for i in range(size)]})
 
         steps = arrays.select("tree", "block", "n", "digests").join(steps, ["tree", "block"]).mapInArrow(
-            spread, "tree string, block long, steps array<string>")
+            spread, "tree string, subroot string, block long, steps array<string>")
     return steps
 
 
@@ -215,13 +217,12 @@ def document_proofs(docs: DataFrame, received: str | None = None) -> DataFrame:
     root = top["top"] if top else None
 
     # The sources' own steps: one level of arrays further down than their tops.
-    none = docs.sparkSession.createDataFrame([("", [])], "tree string, steps array<string>")
+    none = docs.sparkSession.createDataFrame([("", "", [])], "tree string, subroot string, steps array<string>")
     lead = _paths([above[0], *above], none).select(F.col("block").alias("place"), "steps")
     named = sources.join(lead, "place").select(F.col("name").alias("tree"), "steps",
                                                F.lower(F.hex("digest")).alias("subroot"))
     arrays = (stages[0].select("tree", "block", "n", "digests", "ids", "received")
-              .join(_paths(stages, named.select("tree", "steps")), ["tree", "block"])
-              .join(named.select("tree", "subroot"), "tree"))
+              .join(_paths(stages, named), ["tree", "block"]))
 
     def prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
