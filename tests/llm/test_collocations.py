@@ -57,19 +57,23 @@ def test_phrases_match_brute_force(spark, monkeypatch, top, min_count):
 
 
 def test_small_tables_change_nothing(spark, monkeypatch):
-    """Many look-up passes give the same phrases as one."""
-    for name, value in {"TABLE_WORDS": 4, "TABLE_PAIRS": 9}.items():
+    """Many look-up passes and tiles give the same phrases as one."""
+    for name, value in {"TABLE_WORDS": 4, "TABLE_PAIRS": 9, "TILE_WORDS": 70}.items():
         monkeypatch.setattr(C, name, value)
     rows = made_up(120)
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert sorted(map(tuple, C.collocations(docs, 500, 4).collect())) == expected(rows, 500, 4)
 
 
-def test_pair_counts():
+@pytest.mark.parametrize("area", [100, 10 ** 9])
+def test_cells_are_added_up(area):
+    """Well-filled tiles by direct address, others as sorted pairs."""
     r = np.random.default_rng(1)
-    first, second = r.zipf(1.3, 300_000) % 5000, r.zipf(1.3, 300_000) % 5000
-    assert dict(zip(zip(*(c.tolist() for c in C.pair_counts(first, second)[:2])),
-                    C.pair_counts(first, second)[2].tolist())) == Counter(zip(first.tolist(), second.tolist()))
+    cells, counts = r.integers(0, 100, 5000), r.integers(1, 9, 5000)
+    found, total = C.added_up(cells, counts, area)
+    assert found.tolist() == sorted(set(cells.tolist()))
+    assert total.tolist() == [int(counts[cells == c].sum()) for c in found]
+    assert [len(x) for x in C.added_up(cells[:0], counts[:0], area)] == [0, 0]
 
 
 def test_single_phrase(spark):

@@ -5,9 +5,10 @@ numbered by frequency, and each step pairs the numbers of neighbours: pairs of f
 words, pairs of frequent pairs that overlap, and so on.  The frequent pairs are numbered
 by frequency in turn, and take the words' place in the texts.
 
-Pairs are counted by tiles of the square that the numbers span.  Tiles of low numbers hold
-most pairs; they are counted by direct address, all others as sorted pairs.  Spark adds up
-the tasks' counts by pair, so a common pair costs each task one row.
+Pairs are counted by tiles of the square that the numbers span.  A tile takes every n-th
+cell of each row, shifted from row to row, so that common words spread over all tiles; n
+grows with the corpus.  Each block of texts sends a tile its sorted pairs.  The tile's task
+adds them up by direct address if they fill it well, and as sorted pairs otherwise.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from weekcast.sources.tables import read_table
 #: Ends of pieces become full stops with spaces around, so that one split finds both.
 _FOLD = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
 BLOCK_BYTES = 4 << 20
-#: Numbers along a tile's edge, and tiles along the edge of the area of low numbers.
-TILE, TILES = 512, 8
+#: Words of the largest language for each tile, and cells for each pair up to which a tile
+#: is counted by direct address.
+TILE_WORDS, CELLS = 2_000_000, 8
 #: Words, and pairs of numbers, that a task looks up at a time.
 TABLE_WORDS, TABLE_PAIRS = 500_000, 4_000_000
 
@@ -48,6 +50,14 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
+def _pack_long(numbers: np.ndarray) -> bytes:
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_long(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def _written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_store(df.sparkSession, name)
     df.write.parquet(path)
@@ -63,8 +73,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for piece in by_size([batch], "text", 4 * BLOCK_BYTES):
                 counts: dict[str, Counter] = {}
-                for lang, text in zip(piece.column("lang").to_pylist(), piece.column("text").to_pylist()):
-                    counts.setdefault(lang, Counter()).update(_tokens(text))
+                for lang, text in zip(piece.column("lang"), piece.column("text")):
+                    counts.setdefault(lang.as_py(), Counter()).update(_tokens(text.as_py()))
                 for lang, found in counts.items():
                     found.pop(b".", None)
                     yield pa.RecordBatch.from_arrays(
@@ -88,73 +98,90 @@ def numbered_words(texts: DataFrame, words: DataFrame, n_words: int) -> DataFram
             tables.setdefault(lang, {})[word] = number
         shared = texts.sparkSession.sparkContext.broadcast(tables)
 
+        def numbers_of(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+            for lang, text, known in zip(*(batch.column(c) for c in ("lang", "text", "codes"))):
+                lang, tokens = lang.as_py(), _tokens(text.as_py())
+                get = shared.value.get(lang, {}).get
+                numbers = np.fromiter((get(t, -1) for t in tokens), np.int32, len(tokens))
+                yield lang, np.maximum(numbers, _unpack(known.as_py())) if known.is_valid else numbers
+
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in by_size(batches, "text", BLOCK_BYTES):
-                codes = []
-                for lang, text, known in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "codes"))):
-                    found, tokens = shared.value.get(lang, {}), _tokens(text)
-                    numbers = np.fromiter((found.get(t, -1) for t in tokens), np.int32, len(tokens))
-                    codes.append(_pack(np.maximum(numbers, -1 if known is None else _unpack(known))))
+                codes = pa.array([_pack(numbers) for _, numbers in numbers_of(batch)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("text"), codes],
+                                                 batch.schema.names)
+
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in by_size(batches, "text", BLOCK_BYTES):
+                parts: dict[str, list[np.ndarray]] = {}
+                for lang, numbers in numbers_of(batch):
+                    parts.setdefault(lang, []).extend([numbers, np.array([-1], np.int32)])
+                blocks = [_pack(np.concatenate(p)) for p in parts.values()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang"), batch.column("text"), pa.array(codes, pa.binary())], batch.schema.names)
+                    [pa.array(list(parts), pa.string()), pa.array(blocks, pa.binary())], ["lang", "codes"])
 
-        texts = texts.mapInArrow(look_up, texts.schema)
         if start + TABLE_WORDS < n_words:
-            texts = _written(texts, "numbered-texts")
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "codes", BLOCK_BYTES):
-            parts: dict[str, list[np.ndarray]] = {}
-            for lang, codes in zip(batch.column("lang").to_pylist(), batch.column("codes").to_pylist()):
-                parts.setdefault(lang, []).extend([_unpack(codes), np.array([-1])])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(parts)), pa.array([_pack(np.concatenate(p)) for p in parts.values()], pa.binary())],
-                ["lang", "codes"])
-
-    return _written(texts.select("lang", "codes").mapInArrow(join, "lang string, codes binary"), "phrase-codes")
+            texts = _written(texts.mapInArrow(look_up, texts.schema), "numbered-texts")
+    return _written(texts.mapInArrow(join, "lang string, codes binary"), "phrase-codes")
 
 
 # ----------------------------------------------------------------- pairs
 
 
-def pair_counts(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of numbers, and how often each occurs."""
-    row, column = first // TILE, second // TILE
-    tile = np.where((row < TILES) & (column < TILES), row * TILES + column, -1)
-    filled = np.flatnonzero(np.bincount(tile + 1, minlength=1 + TILES * TILES)[1:] > TILE * TILE // 16)
-    found = []
-    for number in filled:
-        own = tile == number
-        counts = np.bincount(first[own] % TILE * TILE + second[own] % TILE)
-        at = np.flatnonzero(counts)
-        found.append((at // TILE + number // TILES * TILE, at % TILE + number % TILES * TILE, counts[at]))
-    rest = ~np.isin(tile, filled)
-    pairs, counts = np.unique(first[rest].astype(np.int64) << 32 | second[rest], return_counts=True)
-    found.append((pairs >> 32, pairs & 0xFFFFFFFF, counts))
-    return tuple(np.concatenate(c) for c in zip(*found))
-
-
 def neighbours(codes: np.ndarray) -> np.ndarray:
     """Places where a numbered phrase is followed by another."""
     return np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
 
 
-def frequent_pairs(blocks: DataFrame, min_count: int) -> DataFrame:
+def added_up(cells: np.ndarray, counts: np.ndarray, area: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of a tile in ascending order, and the sum of their counts."""
+    if area <= CELLS * len(cells):
+        total = np.bincount(cells, weights=counts, minlength=area)
+        found = np.flatnonzero(total)
+        return found, total[found].astype(np.int64)
+    order = np.argsort(cells)
+    cells, counts = cells[order], counts[order]
+    starts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]][:len(cells)])
+    return cells[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+
+
+def frequent_pairs(blocks: DataFrame, min_count: int, size: int, n_tiles: int) -> DataFrame:
     """(lang, first, second, a, id): the pairs of neighbours that occur often enough,
-    numbered from the most frequent."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbered from the most frequent.  The blocks use numbers below ``size``."""
+    width = -(-size // n_tiles)
+    area = size * width
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, packed in zip(batch.column("lang").to_pylist(), batch.column("codes")):
                 codes = _unpack(packed.as_py())
                 at = neighbours(codes)
-                first, second, counts = pair_counts(codes[at], codes[at + 1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]).take(pa.array(np.zeros(len(first), np.int32))),
-                     *(pa.array(c.astype(np.int64)) for c in (first, second, counts))],
-                    ["lang", "first", "second", "n"])
-
-    pairs = (blocks.mapInArrow(count, "lang string, first long, second long, n long")
-             .groupBy("lang", "first", "second").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count))
+                first, second = codes[at].astype(np.int64), codes[at + 1].astype(np.int64)
+                found, counts = np.unique((first + second) % n_tiles * area + first * width + second // n_tiles,
+                                          return_counts=True)
+                tiles, starts = np.unique(found // area, return_index=True)
+                ends = [*starts[1:], len(found)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([lang] * len(tiles), pa.string()), pa.array(tiles, pa.int64()),
+                    # Steps between sorted cells are small numbers, which compress well.
+                    pa.array([_pack_long(np.diff(found[i:j], prepend=tile * area))
+                              for tile, i, j in zip(tiles, starts, ends)], pa.binary()),
+                    pa.array([_pack(counts[i:j]) for i, j in zip(starts, ends)], pa.binary())],
+                    ["lang", "tile", "steps", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        cells = np.concatenate([np.cumsum(_unpack_long(s.as_py())) for s in table.column("steps")])
+        counts = np.concatenate([_unpack(c.as_py()) for c in table.column("counts")])
+        cells, counts = added_up(cells, counts.astype(np.int64), area)
+        often = counts >= min_count
+        first, tile = cells[often] // width, table.column("tile")[0].as_py()
+        second = cells[often] % width * n_tiles + (tile - first) % n_tiles
+        lang = pa.array([table.column("lang")[0].as_py()] * len(first), pa.string())
+        return pa.table({"lang": lang, "first": first, "second": second, "a": counts[often]})
+
+    pairs = _written(blocks.mapInArrow(deal, "lang string, tile long, steps binary, counts binary")
+                     .groupBy("lang", "tile").applyInArrow(add, "lang string, first long, second long, a long"),
+                     "pair-counts")
     return _written(number_rows(pairs, ["lang"], [F.desc("a"), "first", "second"], "id"), "frequent-pairs")
 
 
@@ -209,9 +236,11 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> tuple[
                                   F.col("word").cast("string").alias("last"), "a",
                                   none.alias("lefts"), none.alias("rights")), "phrases")
     size = _largest(level)
+    sizes = counted.groupBy("lang").agg(F.sum("a").alias("n"))
+    n_tiles = 1 + (sizes.agg(F.max("n")).first()[0] or 0) // TILE_WORDS
     blocks, found = numbered_words(texts, level, size), []
     for length in range(2, max_words + 1):
-        pairs = frequent_pairs(blocks, min_count)
+        pairs = frequent_pairs(blocks, min_count, size, n_tiles)
         size = _largest(pairs)
         first = level.select("lang", F.col("id").alias("first"), "phrase", "lefts", F.col("a").alias("left"))
         second = level.select("lang", F.col("id").alias("second"), "last", "rights", F.col("a").alias("right"))
@@ -233,7 +262,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> tuple[
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionByName(more)
-    return phrases, counted.groupBy("lang").agg(F.sum("a").alias("n"))
+    return phrases, sizes
 
 
 def collocations(docs: DataFrame, top: int = 2000, min_count: int = 100, max_words: int = 5) -> DataFrame:
