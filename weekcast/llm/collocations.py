@@ -28,10 +28,10 @@ from weekcast.sources.tables import read_table
 
 #: Ends of pieces become full stops with spaces around, so that one split finds both.
 _FOLD = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Words of the largest language for each tile, and cells for each pair up to which a tile
 #: is counted by direct address.
-TILE_WORDS, CELLS = 2_000_000, 8
+TILE_WORDS, CELLS = 1_000_000, 8
 #: Words, and pairs of numbers, that a task looks up at a time.
 TABLE_WORDS, TABLE_PAIRS = 500_000, 4_000_000
 
@@ -71,7 +71,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """(lang, word, a): how often each word occurs in each language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in by_size([batch], "text", 4 * BLOCK_BYTES):
+            for piece in by_size([batch], "text", 2 * BLOCK_BYTES):
                 counts: dict[str, Counter] = {}
                 for lang, text in zip(piece.column("lang"), piece.column("text")):
                     counts.setdefault(lang.as_py(), Counter()).update(_tokens(text.as_py()))
