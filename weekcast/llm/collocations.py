@@ -14,7 +14,7 @@ adds them up by direct address if they fill it well, and as sorted pairs otherwi
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,16 +67,18 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 # ----------------------------------------------------------------- words
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(lang, word, a): how often each word occurs in each language."""
+def word_counts(texts: DataFrame, tokens: Callable[[bytes], list[bytes]] = _tokens,
+                skip: bytes | None = b".") -> DataFrame:
+    """(lang, word, a): how often each word occurs in each language.  ``tokens`` splits a
+    text; ``skip`` isn't counted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in by_size([batch], "text", 2 * BLOCK_BYTES):
                 counts: dict[str, Counter] = {}
                 for lang, text in zip(piece.column("lang"), piece.column("text")):
-                    counts.setdefault(lang.as_py(), Counter()).update(_tokens(text.as_py()))
+                    counts.setdefault(lang.as_py(), Counter()).update(tokens(text.as_py()))
                 for lang, found in counts.items():
-                    found.pop(b".", None)
+                    found.pop(skip, None)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang]).take(pa.array(np.zeros(len(found), np.int32))),
                          pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
@@ -86,7 +88,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
         "lang", "word").agg(F.sum("n").alias("a"))
 
 
-def numbered_words(texts: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
+def numbered_words(texts: DataFrame, words: DataFrame, n_words: int,
+                   tokens: Callable[[bytes], list[bytes]] = _tokens) -> DataFrame:
     """(lang, codes): the texts of each language in blocks, as numbers of frequent words;
     -1 stands for other words, ends of pieces and ends of texts."""
     texts = texts.withColumn("codes", F.lit(None).cast("binary"))
@@ -100,9 +103,9 @@ def numbered_words(texts: DataFrame, words: DataFrame, n_words: int) -> DataFram
 
         def numbers_of(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
             for lang, text, known in zip(*(batch.column(c) for c in ("lang", "text", "codes"))):
-                lang, tokens = lang.as_py(), _tokens(text.as_py())
+                lang, split = lang.as_py(), tokens(text.as_py())
                 get = shared.value.get(lang, {}).get
-                numbers = np.fromiter((get(t, -1) for t in tokens), np.int32, len(tokens))
+                numbers = np.fromiter((get(t, -1) for t in split), np.int32, len(split))
                 yield lang, np.maximum(numbers, _unpack(known.as_py())) if known.is_valid else numbers
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
