@@ -200,22 +200,31 @@ def numbered_pairs(blocks: DataFrame, pairs: DataFrame, n_pairs: int) -> DataFra
             tables[lang] = part["pair"].to_numpy(), part["id"].to_numpy(np.int32)
         shared = blocks.sparkSession.sparkContext.broadcast(tables)
 
+        last = start + TABLE_PAIRS >= n_pairs
+
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
-                    codes = _unpack(row["codes"])
-                    found = np.full(len(codes), -1, np.int32) if row["next"] is None else _unpack(row["next"])
-                    if row["lang"] in shared.value:
-                        keys, numbers = shared.value[row["lang"]]
+                for i in range(len(batch)):
+                    row = batch.slice(i, 1)
+                    lang, packed, known = (row.column(c)[0].as_py() for c in ("lang", "codes", "next"))
+                    codes = _unpack(packed)
+                    found = np.full(len(codes), -1, np.int32) if known is None else _unpack(known)
+                    if lang in shared.value:
+                        keys, numbers = shared.value[lang]
                         at = neighbours(codes)
                         wanted = codes[at].astype(np.int64) << 32 | codes[at + 1]
                         place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                         hit = keys[place] == wanted
                         found[at[hit]] = numbers[place[hit]]
-                    yield pa.RecordBatch.from_pylist([row | {"next": _pack(found)}], schema=batch.schema)
-
-        blocks = _written(blocks.mapInArrow(look_up, blocks.schema), "phrase-codes")
-    return blocks.select("lang", F.col("next").alias("codes"))
+                    columns = [pa.array([_pack(found)], pa.binary())]
+                    if not last:
+                        columns.insert(0, row.column("codes"))
+                    yield pa.RecordBatch.from_arrays([row.column("lang"), *columns], names)
+
+        names = ["lang", "codes"] if last else ["lang", "codes", "next"]
+        blocks = _written(blocks.mapInArrow(look_up, ", ".join(
+            f"{c} {'string' if c == 'lang' else 'binary'}" for c in names)), "phrase-codes")
+    return blocks
 
 
 # --------------------------------------------------------------- phrases
