@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
-from weekcast.plans import facts, league, streams
+from weekcast.operators.conform import conform_player_weeks
+from weekcast.plans import common, facts, features, league, streams
 
 
 def _land_in_pieces(df, folder, pieces, seed):
@@ -34,6 +35,25 @@ def test_stats_stream_equals_conformed(spark, data_dir, scratch_dir):
     assert_same_rows(got, want)
 
 
+def test_features_follow_the_stream(spark, data_dir, scratch_dir):
+    """Rows in random order and small batches, a restart with more files, and a load sent
+    again end at the features of the whole history."""
+    root = os.path.join(data_dir, "sf0.01")
+    raw = spark.read.parquet(f"{root}/player_weeks.parquet").where(F.col("season") >= 2021)
+    landing, store = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "store")
+    source = os.path.join(landing, "*")
+    _land_in_pieces(raw.where("week > 6"), landing, 2, seed=3)
+    streams.stream_features(spark, root, store, source, max_files=1)
+    _land_in_pieces(raw.where("week <= 6 OR week = 9"), landing, 1, seed=4)
+    got = streams.stream_features(spark, root, store, source, max_files=1)
+    want = features.features_for_history(
+        conform_player_weeks(raw, common.FEATURE_INPUTS),
+        spark.read.parquet(f"{root}/game_schedule.parquet"), spark.read.parquet(f"{root}/pos_defense.parquet"))
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    rejected = raw.where("trim(player_id) IS NULL OR week NOT BETWEEN 1 AND 23").distinct().count()
+    assert (spark.read.parquet(f"{store}/quarantine").count() if rejected else 0) == rejected
+
+
 def test_league_stream_restart(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{root}/league_snapshots.parquet")
