@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_text_operators import made_up_texts
 from weekcast.llm.html_blocks import leaf_blocks
@@ -40,6 +42,30 @@ def test_toxicity_on_held_out_texts(spark):
     assert "score" in score_texts(docs, model).columns
 
 
+def test_insults_in_very_long_words(spark):
+    """Behind more letters than a word has, and between marks."""
+    model = train(labelled(1, 200))
+    calm = "".join(random.Random(4).choices("abcdefgh", k=90))
+    texts = [calm + "grobluk" + calm, "/".join([calm[:30], "snarvit", calm, "plodwig"]), calm * 2, calm * 300]
+    rows = spark.createDataFrame([(i, f"{t} {t[::-1]}") for i, t in enumerate(texts)], "doc_id long, text string")
+    scores = [r.score for r in score_texts(rows, model).orderBy("doc_id").collect()]
+    assert min(scores[:2]) >= THRESHOLD > max(scores[2:])
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, data_dir):
+    """Names that the operators use themselves come through unchanged."""
+    root = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    names = ["_bytes", "score", "n_words", "spans", "others", "kept", "a.b"]
+    for i, name in enumerate(names):
+        docs = docs.withColumn(name, F.col("doc_id") + i)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, root)
+        assert out.columns == docs.columns, name
+        rows = out.collect()
+        assert rows and all(r[n] == r["doc_id"] + i for r in rows for i, n in enumerate(names)), name
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -47,7 +47,7 @@ def texts() -> list[str | None]:
     plain = made_up_texts(1, 40)
     near = [t + " extra" for t in plain[:10]]
     odd = [None, "", " \n\t", "One", "A a b <|endoftext|>, It's x́!! 12",
-           "again and again and " * 60, "\n".join(["same line here"] * 5), " ".join(plain) * 4]
+           "<|ENDOFTEXT|>x, <|EndOfText|>a. <|endoftext|>b.", "again and again and " * 60, "\n".join(["same line here"] * 5), " ".join(plain) * 4]
     return [*plain, *plain[:5], *near, *odd]
 
 

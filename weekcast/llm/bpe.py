@@ -52,9 +52,10 @@ class WordEncoder(dict):
         if len(self) >= MAX_WORDS:
             self.clear()
         lower = word.lower()
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+        special = b"<|" in word  # special tokens are matched by case
+        if word[-1:] in (b",", b".") and word[-2:-1].isalpha() and not special:
             ids = self[lower[:-1]] + self[word[-1:]]
-        elif lower in self and b"<|" not in word:  # special tokens are matched by case
+        elif lower in self and not special:
             ids = self[lower]
         else:
             found = array("I", self._ids(word.decode(errors="replace")))

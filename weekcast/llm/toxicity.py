@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.batches import by_size, text_bytes
-from weekcast.llm.subsequences import Landmarks
+from weekcast.llm.subsequences import LONGEST, Landmarks
 from weekcast.sources.tables import read_table
 
 #: Letters spelled with a space between each two.
@@ -27,6 +27,8 @@ SENTENCE_END = (b".", b"!", b"?")
 #: Texts without full stops are cut at every so many words.
 SENTENCE_WORDS = 30
 MAX_WORDS = 700_000
+#: Letters in the overlapping parts of very long words.
+PIECES = range(6, 10)
 THRESHOLD = 0.7
 
 
@@ -35,6 +37,15 @@ def letters(word: bytes) -> str:
     return "".join(filter(str.isalpha, word.decode(errors="replace").lower()))
 
 
+def pieces(word: bytes) -> list[str]:
+    """What a word's score depends on: its letters, or every run of a usual word's length in
+    more letters than a word has, so that nothing in them is passed over."""
+    whole = letters(word)
+    if len(whole) <= LONGEST:
+        return [whole]
+    return [whole[i:i + size] for size in PIECES for i in range(len(whole) - size + 1)]
+
+
 def split_sentences(text: bytes) -> list[list[bytes]]:
     """The text's words by sentence; letters set apart by spaces count as one word."""
     words = _words(text)
@@ -88,10 +99,10 @@ class Scorer:
             self.known.clear()
             new = list({w for ws in split for w in ws})
         if new:
-            spelled = [letters(w) for w in new]
-            distinct = list(set(spelled))
+            spelled = [pieces(w) for w in new]
+            distinct = list({p for s in spelled for p in s})
             scores = dict(zip(distinct, self.model.word_scores(distinct).tolist()))
-            self.known.update((w, scores[s] + self.END * w.endswith(SENTENCE_END))
+            self.known.update((w, max(map(scores.__getitem__, s)) + self.END * w.endswith(SENTENCE_END))
                               for w, s in zip(new, spelled))
         return np.array([self._worst(ws) for ws in split])
 
