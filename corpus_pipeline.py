@@ -2,7 +2,9 @@
 of each family of near duplicates, cut out benchmark passages, and tokenize.
 
 Each stage is a function of (spark, docs, root) and reads all that its predecessor
-kept; ``run`` writes every stage's result to the shared folder.
+kept; ``run`` writes every stage's result to the shared folder.  Null texts count as empty,
+repeated rows are judged one by one (of rows that share a doc_id, near duplicates keep all
+or none), and other columns pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,30 +21,45 @@ from weekcast.plans.stores import fresh_store
 from weekcast.sources.tables import read_table
 
 
+def slim(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns packed into ``others``, so that no name clashes
+    with the operators' own columns."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(
+        F.lit(0).alias("_"), *[docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(rest)]).alias("others"))
+
+
+def restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that :func:`slim` made."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = {c: F.col(f"others.c{i}").alias(c) for i, c in enumerate(rest)}
+    return rows.select(*[packed[c] if c in packed else F.col(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     model = train_on_labels(docs, read_table(spark, root, "labels"))
-    return score_texts(docs, model).where(F.col("score") < THRESHOLD).select(docs.columns)
+    return restore(score_texts(slim(docs), model).where(F.col("score") < THRESHOLD), docs)
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the rules on length and repetition."""
-    return judge_repetition(repetition_features(docs)).where("kept").select(docs.columns)
+    return restore(judge_repetition(repetition_features(slim(docs))).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each family of near duplicates, and documents without an id."""
     families = similar_documents(docs).where("component_id != doc_id").select(
         "doc_id").distinct()
-    return docs.join(families, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(families, "doc_id", "left_anti").select([f"`{c}`" for c in docs.columns])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the passages that benchmark items share with them."""
-    clean = locate_passages(docs, read_table(spark, root, "benchmark"), cut=True)
+    clean = restore(locate_passages(slim(docs), read_table(spark, root, "benchmark"), cut=True), docs)
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+    return clean
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
