@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_text_operators import made_up_texts
+from weekcast.llm import html_extraction
 from weekcast.llm.html_blocks import leaf_blocks
-from weekcast.llm.html_extraction import extract_text, train_labeller
+from weekcast.llm.html_extraction import extract_text, sample_pages, train_labeller
 from weekcast.llm.toxicity import THRESHOLD, score_texts, train, train_on_labels
 
 #: Made-up insults; the test varies them with other endings and inserted marks.
@@ -99,6 +102,36 @@ def test_blocks_of_broken_markup():
     assert [b.text for b in blocks] == ["a", "b c", "d", "e <i> < 3"]
 
 
+@pytest.mark.parametrize("bad", ["<div>x", "<a ", '<a "', "</x>", "<!x ", "<div><p>a</span>"])
+def test_a_megabyte_of_broken_markup(bad):
+    """Parsing time grows with the page's length, not with its square."""
+    start = time.process_time()
+    leaf_blocks(bad * (1_000_000 // len(bad)))
+    assert time.process_time() - start < 20
+
+
+def test_quotes_that_never_end():
+    assert [b.text for b in leaf_blocks("""<p>a<p title="x>b</p><p class='y'>c > d<i """)] == ["a", "b", "c > d<i"]
+
+
+def test_pages_that_name_no_article(spark):
+    """All six pages of this made-up table lack article markup."""
+    texts = made_up_texts(5, 12)
+    html = [f"<nav>home</nav><div><p>{a}</p><p>{b}</p></div><footer>me</footer>" for a, b in zip(texts, texts[6:])]
+    pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string")
+    labeller = train_labeller(sample_pages(pages))
+    got = {r.page_id: r.text for r in extract_text(pages, labeller).collect()}
+    assert got == {i: f"{a}\n{b}" for i, (a, b) in enumerate(zip(texts, texts[6:]))}
+    assert extract_text(pages.limit(0), train_labeller([])).count() == 0
+
+
+def test_page_texts_of_a_table(spark, data_dir):
+    rows = html_extraction.page_texts(spark, f"{data_dir}/sf0.001").collect()
+    pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
+    assert sorted(r.page_id for r in rows) == sorted(r.page_id for r in pages.select("page_id").collect())
+    assert all(r.n_chars == len(r.text) for r in rows) and sum(r.n_chars > 0 for r in rows) > len(rows) / 2
+
+
 def test_pipeline_stages(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     before = spark.read.parquet(f"{root}/documents.parquet")

@@ -9,6 +9,8 @@ import numpy as np
 
 PATH_SLOTS, WORD_SLOTS = 512, 1024
 SIZE, HIDDEN = 12, 12
+#: Pages scored together have so many places for blocks, or are one page.
+MOST_PLACES = 1 << 16
 
 
 @lru_cache(maxsize=200_000)
@@ -89,11 +91,14 @@ class BlockLabeller:
         """For each page, the chance of each block to belong to the main text."""
         found: list[np.ndarray] = [np.zeros(0)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), 128):
-            rows = order[start:start + 128]
-            chances = self._forward([pages[i] for i in rows])[-1]
-            for row, i in enumerate(rows):
-                found[i] = chances[row, :len(pages[i])]
+        rows: list[int] = []
+        for i, after in zip(order, [*order[1:], None]):
+            rows.append(i)
+            if after is None or len(rows) == 128 or (len(rows) + 1) * len(pages[after]) > MOST_PLACES:
+                chances = self._forward([pages[r] for r in rows])[-1]
+                for row, r in enumerate(rows):
+                    found[r] = chances[row, :len(pages[r])]
+                rows = []
         return found
 
     def _gradients(self, pages: list, labels: list[list[int]]) -> dict[str, np.ndarray]:
