@@ -68,6 +68,17 @@ def test_backfill_applies_a_grown_season_and_keeps_links(spark, data_dir, scratc
     assert spark.read.parquet(f"{scratch_dir}/players").where("ext_id is not null").count() == linked
 
 
+def test_schedule_corrections_reach_a_kept_store(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    feed = spark.read.parquet(f"{root}/player_weeks.parquet").where("season = 2024")
+    games = spark.read.parquet(f"{root}/game_schedule.parquet").where("season in (2024, 2025)")
+    run_backfill(spark, feed, games.where("season = 2024"), scratch_dir)
+    moved = games.withColumn("week", F.when(F.col("week") == 1, 22).otherwise(F.col("week")))
+    assert run_backfill(spark, feed, moved, scratch_dir)["applied"] == []
+    stored = spark.read.parquet(f"{scratch_dir}/schedule")
+    assert stored.where("season = 2025").count() > 0 and stored.where("season = 2024 and week = 22").count() > 0
+
+
 def test_league_jobs_without_documents(spark, root, scratch_dir):
     none = f"{scratch_dir}/in"
     docs = spark.read.parquet(f"{root}/league_snapshots.parquet").limit(0)

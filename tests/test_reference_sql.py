@@ -26,6 +26,8 @@ from weekcast.plans import (
 PLANS = {
     "waiver_targets": advice.waiver_targets,
     "trade_outcomes": advice.trade_outcomes,
+    "rate_defenses": refresh.rate_defenses,
+    "rescore_matchups": league.rescore_matchups,
     "refresh_week": refresh.refresh_week,
     "conform_player_weeks": facts.conform_player_weeks,
     "lag_team_change": facts.lag_team_change,

@@ -61,6 +61,24 @@ def ratings(pos_defense: DataFrame) -> DataFrame:
     return latest_per_key(df, ["season", "week", "team", "position"], ["dvp"])
 
 
+def ratings_before_weeks(strength: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each defense's rating against each position before every week it plays.
+
+    ``dvp`` is the mean of the points allowed in the season's earlier weeks, by
+    :func:`opponent_strength`, and ``n_weeks`` their number.  Weeks without known
+    points don't count, and a season's first week has no rating.
+    """
+    # One row of at most as many weeks as a season has.
+    allowed = strength.where("avg_allowed is not null").groupBy("season", "team", "position").agg(
+        F.sort_array(F.collect_list(F.struct("week", "points_allowed"))).alias("allowed"))
+    earlier = F.filter("allowed", lambda a: a["week"] < F.col("week"))
+    rows = (schedule.where("team != ''").select("season", "week", "team").join(allowed, ["season", "team"])
+            .withColumn("earlier", earlier).where(F.size("earlier") > 0))
+    total = F.aggregate("earlier", F.lit(0.0), lambda t, a: t + a["points_allowed"])
+    return rows.select("season", "week", "team", "position", (total / F.size("earlier")).alias("dvp"),
+                       F.size("earlier").cast("long").alias("n_weeks"))
+
+
 def attach_dvp(df: DataFrame, pos_defense: DataFrame) -> DataFrame:
     """Add ``opp_dvp``: the rating of (season, week, opp, position); null when
     opp or position is null or no rating exists."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.keys import decode_player_key, parse_week_key
@@ -38,21 +38,21 @@ def waiver_targets(spark: SparkSession, root: str) -> DataFrame:
 
     A league that rosters N players of a position has the N-th best prediction at
     that position as its replacement level (the lowest, if fewer are predicted).
-    At most N players lie above it, so a league never meets all players.
+    At most N players lie above it, so each league meets the N best of a position
+    only: its places 1 to N are joined to the players ranked by prediction.
     """
     positions = _positions(spark, root)
-    best_first = F.sort_array(F.collect_list(F.struct("p50", "player_id")), asc=False)
-    ladders = (predicted_points(spark, root).join(positions, "player_id")
-               .groupBy("season", "week", "position").agg(best_first.alias("ladder")))
+    best_first = Window.partitionBy("season", "week", "position").orderBy(F.desc("p50"), F.desc("player_id"))
+    ranked = predicted_points(spark, root).join(positions, "player_id").withColumn(
+        "place", F.row_number().over(best_first))
     owned = (rosters(spark, root)
              .select("league_id", "season", F.explode("players").alias("player_id")).distinct())
     depth = owned.join(positions, "player_id").groupBy("league_id", "season", "position").agg(
         F.count("*").cast("int").alias("depth"))
-    above = (depth.join(ladders, ["season", "position"])
-             .withColumn("replacement", F.get("ladder.p50", F.least("depth", F.size("ladder")) - 1))
-             .select("league_id", "season", "week", "position", "replacement",
-                     F.inline(F.slice("ladder", F.lit(1), F.col("depth"))))
-             .where("p50 > replacement"))
+    places = depth.select("league_id", "season", "position", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+    group = Window.partitionBy("league_id", "season", "week", "position")
+    above = (places.join(ranked, ["season", "position", "place"])
+             .withColumn("replacement", F.min("p50").over(group)).where("p50 > replacement"))
     return above.join(owned, ["league_id", "season", "player_id"], "left_anti").select(
         "league_id", "season", "week", "player_id", "position", "p50", "replacement",
         (F.col("p50") - F.col("replacement")).alias("evor"))

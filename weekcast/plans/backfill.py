@@ -44,10 +44,11 @@ def run_backfill(spark: SparkSession, raw: DataFrame, games: DataFrame, store: s
     """Bring the seasons in [start, end] of the store up to date with the feed.
 
     A season is applied when its number of rows or its latest load time differs
-    from what ``store/_done`` holds: its raw rows are replaced, its players
-    (later seasons win) and schedule rows are upserted, and it is marked.  Each
-    season is marked as soon as it is finished, so a rerun after a stop redoes
-    only the others."""
+    from what ``store/_done`` holds: its raw rows are replaced, its players are
+    upserted (later seasons win), and it is marked.  Each season is marked as
+    soon as it is finished, so a rerun after a stop redoes only the others.
+    Schedules are upserted on every run, as games are corrected and added
+    without a change to the feed."""
     require_columns(games, SCHEDULE_REQUIRED, "game_schedule")
     if start is not None:
         raw, games = raw.where(F.col("season") >= start), games.where(F.col("season") >= start)
@@ -60,6 +61,8 @@ def run_backfill(spark: SparkSession, raw: DataFrame, games: DataFrame, store: s
         (r["season"], r["rows"], r["loaded"]) for r in latest_per_key(
             done, ["season"], ["marked"]).collect()}
     pending = sorted(r for r in feed if tuple(r) not in known)
+    merge_into_table(spark, f"{store}/schedule", schedule_long(games), ["season", "week", "team"],
+                     partition_by=["season"])
     for season, rows, loaded in pending:
         one = raw.where(F.col("season") == season)
         (one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -67,9 +70,6 @@ def run_backfill(spark: SparkSession, raw: DataFrame, games: DataFrame, store: s
         merge_into_table(spark, f"{store}/players",
                          players_dim_by_season(conform_player_weeks(one)), ["player_id"],
                          version=["season"])
-        merge_into_table(spark, f"{store}/schedule",
-                         schedule_long(games.where(F.col("season") == season)),
-                         ["season", "week", "team"], partition_by=["season"])
         (spark.createDataFrame([(season, rows, loaded, time.time_ns())],
                                "season int, rows long, loaded long, marked long")
          .write.mode("append").parquet(f"{store}/_done"))

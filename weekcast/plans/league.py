@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators import league as L
 from weekcast.operators.upsert import merge_into_table, read_if_exists
+from weekcast.plans import common
 from weekcast.plans.stores import fresh_store
 from weekcast.sources.league_docs import quarantined_documents
 from weekcast.sources.tables import read_table
@@ -22,6 +23,10 @@ ROSTER_COLUMNS = ["league_id", "season", "roster_id", "owner_id", "starters", "p
                   "reserve", "settings"]
 MATCHUP_COLUMNS = ["league_id", "season", "week", "matchup_id", "roster_id", "points", "starters",
                    "players"]
+#: Scoring settings and the stats that they multiply.
+SCORED_STATS = {
+    "rec": "receptions", "rec_yd": "receiving_yards", "rec_td": "receiving_tds", "rush_yd": "rushing_yards",
+    "rush_td": "rushing_tds", "pass_yd": "passing_yards", "pass_td": "passing_tds", "pass_int": "interceptions"}
 TRANSACTION_COLUMNS = ["league_id", "tx_id", "week", "type", "status", "ts", "payload"]
 
 
@@ -192,3 +197,26 @@ def league_standings(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("outcome") == "L").alias("losses"),
         F.count_if(F.col("outcome") == "T").alias("ties"),
         F.sum("points").alias("points_for"), F.sum("opp_points").alias("points_against"))
+
+
+def rescore_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Each roster's weekly points by the league's own scoring settings and the latest
+    stats, beside those that the platform reported.
+
+    The starters' stats are summed first and scored once for each roster.  Starters
+    without stats add nothing; without settings ``computed_points`` is null."""
+    docs = snapshots(spark, root)
+    stats = common.facts(spark, root, list(SCORED_STATS.values())).select(
+        "season", "week", "player_id", F.lit(1).alias("known"), *SCORED_STATS.values())
+    starters = L.matchups_flat(docs).select(
+        *L.MATCHUP_KEY, "points",
+        F.explode_outer(F.array_remove(F.array_distinct("starters"), L.EMPTY_SLOT)).alias("player_id"))
+    totals = starters.join(stats, ["season", "week", "player_id"], "left").groupBy(*L.MATCHUP_KEY).agg(
+        F.max("points").alias("reported_points"), F.count("known").alias("n_scored"),
+        *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in SCORED_STATS.values()))
+    settings = L.leagues_flat(docs).select("league_id", "season", "scoring_settings")
+    points = sum((F.coalesce(F.col("scoring_settings")[name], F.lit(0.0)) * F.col(stat)
+                  for name, stat in SCORED_STATS.items()), F.lit(0.0))
+    return totals.join(settings, L.LEAGUE_KEY, "left").select(
+        *L.MATCHUP_KEY, "n_scored",
+        F.when(F.col("scoring_settings").isNotNull(), points).alias("computed_points"), "reported_points")

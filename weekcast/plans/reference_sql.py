@@ -845,6 +845,34 @@ SELECT o.season, o.week, game_id, o.team, opp, spread, moneyline, total, updated
 FROM odds o LEFT JOIN rated r ON r.season = o.season AND r.week = o.week AND r.team = o.opp
 """
 
+RATE_DEFENSES_SQL = f"""
+WITH allowed AS ({OPPONENT_STRENGTH_SQL}), games AS ({SCHEDULE_LONG_SQL})
+SELECT g.season, g.week, g.team, a.position, avg(a.points_allowed) AS dvp, count(*) AS n_weeks
+FROM games g JOIN allowed a ON a.season = g.season AND a.team = g.team AND a.week < g.week
+WHERE g.team <> '' AND a.avg_allowed IS NOT NULL
+GROUP BY g.season, g.week, g.team, a.position
+"""
+
+RESCORE_MATCHUPS_SQL = f"""
+WITH facts AS ({CONFORMED_FACTS_SQL}), matchups AS ({MATCHUPS_FLAT_SQL}), leagues AS ({LEAGUES_FLAT_SQL}),
+rosters AS (SELECT *, row_number() OVER () AS row FROM matchups),
+starting AS (SELECT DISTINCT row, league_id, season, week, unnest(starters) AS player_id FROM rosters),
+scored AS (
+  SELECT s.row, count(*) AS n_scored,
+         sum({" + ".join(f"coalesce(l.scoring_settings['{k}'], 0) * coalesce(f.{v}, 0)" for k, v in {
+             "rec": "receptions", "rec_yd": "receiving_yards", "rec_td": "receiving_tds",
+             "rush_yd": "rushing_yards", "rush_td": "rushing_tds", "pass_yd": "passing_yards",
+             "pass_td": "passing_tds", "pass_int": "interceptions"}.items())}) AS points
+  FROM starting s JOIN facts f USING (season, week, player_id)
+  LEFT JOIN leagues l ON l.league_id = s.league_id AND l.season = s.season
+  WHERE player_id <> '0' GROUP BY s.row)
+SELECT r.league_id, r.season, r.week, r.matchup_id, r.roster_id, coalesce(n_scored, 0) AS n_scored,
+       CASE WHEN l.scoring_settings IS NOT NULL THEN coalesce(s.points, 0) END AS computed_points,
+       r.points AS reported_points
+FROM rosters r LEFT JOIN scored s USING (row)
+LEFT JOIN leagues l ON l.league_id = r.league_id AND l.season = r.season
+"""
+
 BY_QUERY = {
     "waiver_targets": WAIVER_TARGETS_SQL,
     "trade_outcomes": TRADE_OUTCOMES_SQL,
@@ -860,6 +888,8 @@ BY_QUERY = {
     "schedule_attach": SCHEDULE_ATTACH_SQL,
     "dvp_attach": DVP_ATTACH_SQL,
     "opponent_strength": OPPONENT_STRENGTH_SQL,
+    "rate_defenses": RATE_DEFENSES_SQL,
+    "rescore_matchups": RESCORE_MATCHUPS_SQL,
     "players_dim": PLAYERS_DIM_SQL,
     "position_counts": POSITION_COUNTS_SQL,
     "weeks_with_target": WEEKS_WITH_TARGET_SQL,

@@ -1,4 +1,5 @@
-"""The refresh job: stored betting odds and opponent ratings, kept current."""
+"""The refresh job keeps stored betting odds and opponent ratings current; the ratings
+job computes such ratings from the stats feed."""
 
 from __future__ import annotations
 
@@ -6,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.functions.odds import implied_win_prob
-from weekcast.operators.context import ratings
+from weekcast.operators.context import ratings, ratings_before_weeks
 from weekcast.operators.upsert import merge_into_table, read_if_exists
-from weekcast.plans.facts import bad_weeks
+from weekcast.plans import common
+from weekcast.plans.facts import bad_weeks, opponent_strength
 from weekcast.plans.serving import ODDS_COLUMNS
 from weekcast.plans.stores import fresh_store
 from weekcast.sources.tables import read_table
@@ -54,3 +56,19 @@ def refresh_week(spark: SparkSession, root: str, store: str | None = None) -> Da
     odds, rated = (read_if_exists(spark, f"{store}/{name}") for name in ("odds", "ratings"))
     return odds_with_ratings(lines.select(*ODDS_COLUMNS).limit(0) if odds is None else odds,
                              ratings(pos_defense).limit(0) if rated is None else rated)
+
+
+def run_rate_defenses(spark: SparkSession, root: str, store: str) -> int:
+    """Ratings job: upsert the ratings before every scheduled week into ``store/defense_ratings``."""
+    rated = ratings_before_weeks(opponent_strength(spark, root), common.schedule(spark, root))
+    return merge_into_table(spark, f"{store}/defense_ratings", rated, RATING_KEY, partition_by=["season"])
+
+
+def rate_defenses(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the ratings job and return the stored ratings."""
+    store = store or fresh_store(spark, "ratings")
+    run_rate_defenses(spark, root, store)
+    stored = read_if_exists(spark, f"{store}/defense_ratings")
+    if stored is None:
+        stored = ratings_before_weeks(opponent_strength(spark, root), common.schedule(spark, root)).limit(0)
+    return stored.select(*RATING_KEY, "dvp", "n_weeks")
