@@ -28,7 +28,7 @@ from weekcast.llm.fm_index import FMIndex
 from weekcast.llm.licence_scan import scan_licences
 from weekcast.llm.licence_texts import LICENCES
 from weekcast.llm.repetition import judge_repetition, repetition_features
-from weekcast.llm.sharding import shard_documents
+from weekcast.llm.sharding import nearest_shards, propagate, shard_documents
 from weekcast.llm.token_files import read_token_files, write_token_files
 from weekcast.llm.word_table import encode_documents
 
@@ -206,6 +206,16 @@ def test_small_texts_stay_together_where_shards_are_full(spark, hot, pairs, sing
     assert len(places["hot"]) <= -(-hot // (len(texts) // 16))
 
 
+def test_texts_move_to_the_neighbours_that_have_room(spark):
+    places = spark.createDataFrame([("a", 0, 5), ("a", 1, 3), ("b", 0, 2), ("b", 2, 1), ("c", 0, 9)],
+                                   "text_key string, shard int, n long")
+    waiting = places.groupBy("text_key").agg(F.sum("n").alias("copies"))
+    homes = {r.text_key: r.home for r in nearest_shards(places, waiting, [4, 8, 50], 0).collect()}
+    assert homes["a"] == 1 and homes["b"] == 0 and homes["c"] in (0, 1, 2)
+    kept = {(r.text_key, r.shard, r.n) for r in propagate(places, [9, 8, 50]).collect()}
+    assert kept == {("c", 0, 9), ("a", 1, 8), ("b", 2, 3)}
+
+
 def test_licences(spark):
     mit = LICENCES["MIT"][0]
     docs = spark.createDataFrame(

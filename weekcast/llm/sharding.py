@@ -1,9 +1,10 @@
 """Spread documents over shards of equal size, keeping equal texts together.
 
 Balanced label propagation: copies of a text are linked, every document starts
-in a shard of its own choice, and linked documents move to the shard that holds
-most of their neighbours while it has room.  Those turned away move together to
-shards with free places, until every text has its place.
+in a shard of its own choice, and round by round linked documents move to the shard
+that holds most of their neighbours and has room for them.  Where none of their
+neighbours' shards has room, they move together to one with free places, until every
+text has its place.
 """
 
 from __future__ import annotations
@@ -56,44 +57,57 @@ def _pack(texts: list, room: list[int]) -> list[tuple]:
 
 def _drawn(room: list[int], salt: int) -> Column:
     """A shard for each text, drawn in proportion to the free places."""
-    number = F.pmod(F.xxhash64("text_key", F.lit(f"shard {salt}")), F.lit(sum(room)))
+    number = F.pmod(F.xxhash64("text_key", F.lit(f"shard {salt}")), F.lit(max(1, sum(room))))
     ends = list(accumulate(room))
     return F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= number))
 
 
+def nearest_shards(places: DataFrame, waiting: DataFrame, room: list[int], salt: int) -> DataFrame:
+    """Where the copies of each waiting text want to go, as column ``home``: the shard that
+    holds most of them among those with room for all, so that the fewest move.
+
+    If none of their shards has room, a shard is drawn by its free places.
+    """
+    fits = _pick(room, F.col("shard")) >= F.col("copies")
+    best = F.max(F.struct(fits.alias("fits"), "n", F.xxhash64("text_key", "shard"), "shard"))
+    return places.join(waiting, "text_key").groupBy("text_key", "copies").agg(best.alias("best")).select(
+        "text_key", "copies", F.when(F.col("best.fits"), F.col("best.shard")).otherwise(_drawn(room, salt)).alias("home"))
+
+
 def propagate(groups: DataFrame, room: list[int]) -> DataFrame:
     """(text_key, shard, n): how many copies of each text go to each shard.
 
     ``groups`` has the same columns and says where the copies lie; ``room`` has
     each shard's places, enough for all copies.  A copy takes up a place only
     once its text is settled, so places that others leave count as free.  Every
-    round settles the largest texts left and all others that fit where they want
-    to go: first the shard with most of their copies, later one with free places.
+    round joins the texts left to the shards of their copies and lets them move
+    there by lots, as far as they fit.  The few largest texts of a round, which
+    could block a whole lot, are placed one by one.
     """
     spark, room = groups.sparkSession, list(room)
-    texts = groups.groupBy("text_key").agg(
-        F.sum("n").alias("copies"),
-        F.max_by("shard", F.struct("n", F.xxhash64("text_key", "shard"))).alias("home")).checkpoint()
+    places = groups.checkpoint()
+    waiting = places.groupBy("text_key").agg(F.sum("n").alias("copies"))
     packed, settled = [], []
     for salt in count():
-        largest = texts.orderBy(F.desc("copies"), "text_key").limit(LARGEST).collect()
+        wishes = nearest_shards(places, waiting, room, salt).checkpoint()
+        largest = wishes.orderBy(F.desc("copies"), "text_key").limit(LARGEST).collect()
         packed += _pack(largest, room)
         if len(largest) < LARGEST or not sum(room):
             break
         key, copies, _ = largest[-1]
         lot = F.pmod(F.xxhash64("text_key", F.lit(f"lot {salt}")), F.lit(LOTS)).cast("int")
-        wishes = (texts.where((F.col("copies") < copies) | (F.col("copies") == copies) & (F.col("text_key") > key))
-                  .withColumn("home", _drawn(room, salt) if salt else F.col("home")).withColumn("lot", lot))
+        others = wishes.where((F.col("copies") < copies) | (F.col("copies") == copies) & (F.col("text_key") > key)
+                              ).withColumn("lot", lot)
         admitted = [LOTS] * len(room)
-        for shard, number, n in sorted(wishes.groupBy("home", "lot").agg(F.sum("copies")).collect()):
+        for shard, number, n in sorted(others.groupBy("home", "lot").agg(F.sum("copies")).collect()):
             if number < admitted[shard]:
                 if n <= room[shard]:
                     room[shard] -= n
                 else:
                     admitted[shard] = number
         fits = F.col("lot") < _pick(admitted, F.col("home"))
-        settled.append(wishes.where(fits).select("text_key", F.col("home").alias("shard"), F.col("copies").alias("n")))
-        texts = wishes.where(~fits).select("text_key", "copies", "home").checkpoint()
+        settled.append(others.where(fits).select("text_key", F.col("home").alias("shard"), F.col("copies").alias("n")))
+        waiting = others.where(~fits).select("text_key", "copies")
     return reduce(DataFrame.unionByName, settled,
                   spark.createDataFrame(packed, "text_key string, shard int, n long"))
 
