@@ -4,6 +4,7 @@ restart with more files, end at the batch results."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from tests.compare import assert_same_rows, spark_rows
 from weekcast.operators.conform import conform_player_weeks
 from weekcast.plans import common, facts, features, league, streams
 
+STATS = ("player_id string, player_name string, position string, recent_team string, season int, week int,"
+         " season_type string, fantasy_points_ppr double, loaded_at timestamp")
+
 
 def _land_in_pieces(df, folder, pieces, seed):
     """Write ``df`` as ``pieces`` files, rows dealt out in a random order."""
@@ -66,3 +70,18 @@ def test_league_stream_restart(spark, data_dir, scratch_dir):
                     os.path.join(landing, "b"), 2, seed=2)
     got = streams.stream_league_week(spark, root, store=store, source=os.path.join(landing, "*", "*"))
     assert_same_rows(spark_rows(got), spark_rows(league.matchups_flat(spark, root)))
+
+
+def _stats_folder(spark, root):
+    """A stats feed made up for the test, landed as a folder of several files."""
+    rows = [(f"p{i % 5}", f"Player {i % 5}", "WR", "BUF", 2024, i // 5 + 1, "REG", float(i), datetime(2024, 9, 1))
+            for i in range(20)]
+    rows.append(("p1", "Player 1", "WR", "BUF", 2024, 2, "REG", 50.0, datetime(2024, 10, 1)))
+    spark.createDataFrame(rows, STATS).repartition(3).write.parquet(f"{root}/player_weeks.parquet")
+
+
+def test_stats_stream_reads_a_folder_of_files(spark, scratch_dir):
+    _stats_folder(spark, scratch_dir)
+    got = {(r["player_id"], r["week"]): r["fantasy_points_ppr"]
+           for r in streams.stream_player_weeks(spark, scratch_dir).collect()}
+    assert len(got) == 20 and got["p1", 2] == 50.0 and got["p4", 4] == 19.0

@@ -31,15 +31,16 @@ PLAYER_BUCKETS = 64
 
 
 def _source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    """Stream the parquet files of ``path``: a folder, or one landed file
-    (then its folder is watched with a file-name filter)."""
+    """Stream the parquet files of ``path``: a folder of files, or one landed file."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    folder, _, name = path.rstrip("/").rpartition("/")
+    path = path.rstrip("/")
+    name = path.rpartition("/")[2]
     if name.endswith(".parquet"):
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        # A stream takes a single file only from a pattern; this one matches folders as well.
+        return reader.parquet(f"{path.removesuffix(name)}{{{name}}}")
     return reader.parquet(path)
 
 
