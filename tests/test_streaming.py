@@ -14,6 +14,9 @@ from weekcast.plans import common, facts, features, league, streams
 
 STATS = ("player_id string, player_name string, position string, recent_team string, season int, week int,"
          " season_type string, fantasy_points_ppr double, loaded_at timestamp")
+GAMES = ("game_id string, season int, week int, game_type string, kickoff timestamp, home_team string,"
+         " away_team string, home_score int, away_score int")
+RATINGS = "season int, week int, team string, position string, dvp double"
 
 
 def _land_in_pieces(df, folder, pieces, seed):
@@ -85,3 +88,13 @@ def test_stats_stream_reads_a_folder_of_files(spark, scratch_dir):
     got = {(r["player_id"], r["week"]): r["fantasy_points_ppr"]
            for r in streams.stream_player_weeks(spark, scratch_dir).collect()}
     assert len(got) == 20 and got["p1", 2] == 50.0 and got["p4", 4] == 19.0
+
+
+def test_feature_stream_reads_a_folder_of_files(spark, scratch_dir):
+    _stats_folder(spark, scratch_dir)
+    spark.createDataFrame([("g1", 2024, 1, "REG", datetime(2024, 9, 8), "BUF", "NYJ", 20, 10)], GAMES).write.parquet(
+        f"{scratch_dir}/game_schedule.parquet")
+    spark.createDataFrame([(2024, 1, "NYJ", "WR", 1.5)], RATINGS).write.parquet(f"{scratch_dir}/pos_defense.parquet")
+    got = spark_rows(streams.stream_features(spark, scratch_dir))
+    assert len(got) == 20
+    assert_same_rows(got, spark_rows(features.features_history(spark, scratch_dir)))
