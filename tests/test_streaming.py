@@ -3,6 +3,7 @@ restart with more files, end at the batch results."""
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 
@@ -16,6 +17,8 @@ STATS = ("player_id string, player_name string, position string, recent_team str
          " season_type string, fantasy_points_ppr double, loaded_at timestamp")
 GAMES = ("game_id string, season int, week int, game_type string, kickoff timestamp, home_team string,"
          " away_team string, home_score int, away_score int")
+SNAPSHOTS = ("snapshot_id long, league_id string, season int, week int, endpoint string, fetched_at timestamp,"
+             " body string")
 RATINGS = "season int, week int, team string, position string, dvp double"
 
 
@@ -98,3 +101,12 @@ def test_feature_stream_reads_a_folder_of_files(spark, scratch_dir):
     got = spark_rows(streams.stream_features(spark, scratch_dir))
     assert len(got) == 20
     assert_same_rows(got, spark_rows(features.features_history(spark, scratch_dir)))
+
+
+def test_league_stream_reads_a_folder_of_files(spark, scratch_dir):
+    """Documents made up for the test."""
+    docs = [(i, f"L{i}", 2024, 1, "matchups", datetime(2024, 9, 10), json.dumps(
+        [{"roster_id": 1, "matchup_id": 1, "points": float(i)}])) for i in range(6)]
+    spark.createDataFrame(docs, SNAPSHOTS).repartition(3).write.parquet(f"{scratch_dir}/league_snapshots.parquet")
+    got = {r["league_id"]: r["points"] for r in streams.stream_league_week(spark, scratch_dir).collect()}
+    assert got == {f"L{i}": float(i) for i in range(6)}
