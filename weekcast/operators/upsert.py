@@ -86,7 +86,7 @@ BUCKET_COLUMN = "_bucket"
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                      version: Sequence[str] | None = None,
                      partition_by: Sequence[str] | None = None,
-                     buckets: tuple[Sequence[str], int] | None = None) -> int:
+                     buckets: tuple[Sequence[str], int] | None = None, keep: bool = True) -> int:
     """Upsert ``batch`` into the parquet table at ``path``.
 
     An empty batch writes nothing.  With ``partition_by`` only the partitions
@@ -97,6 +97,11 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, keys: Seq
     lands.  A table without either is one bucket.  New files are complete
     before they replace a partition's old ones.  Returns the number of batch
     rows applied.
+
+    A batch is used twice: to find its partitions, and to merge it.  It is
+    held in between unless ``keep`` is false, which suits large batches that
+    are easy to derive again: held rows take many times the room of the files
+    they come from, and a task then reads all rows of one file at once.
     """
     if not partition_by and buckets is None:
         batch, partition_by = batch.withColumn(BUCKET_COLUMN, F.lit(0)), [BUCKET_COLUMN]
@@ -104,20 +109,21 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, keys: Seq
         cols, n_buckets = buckets
         batch = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int"))
         partition_by = list(partition_by or []) + [BUCKET_COLUMN]
-    batch = batch.persist()
+    if keep:
+        batch = batch.persist()
     try:
-        n = batch.count()
-        if n == 0:
+        touched = batch.groupBy(*partition_by).agg(F.count("*").alias("__n")).collect()
+        if not touched:
             return 0
         existing = read_if_exists(spark, path)
         if existing is not None:
-            touched = batch.select(*partition_by).distinct().collect()
             existing = existing.where(_in_partitions(touched, partition_by))
         merged = upsert_rows(existing, batch, keys, version)
         checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
         (merged.hint("rebalance", *partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-        return n
+        return sum(row["__n"] for row in touched)
     finally:
-        batch.unpersist()
+        if keep:
+            batch.unpersist()

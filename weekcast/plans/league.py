@@ -112,7 +112,7 @@ def _apply_common(spark: SparkSession, docs: DataFrame, store: str) -> dict:
                       F.col("week").cast("int").alias("week"), "endpoint", "fetched_at",
                       "snapshot_id", "body")
     n_raw = merge_into_table(spark, f"{store}/raw_documents", raw, L.RAW_KEY, L.VERSION,
-                             partition_by=["endpoint", "season", "week"])
+                             partition_by=["endpoint", "season", "week"], keep=False)
     return {"quarantined": n_bad, "documents": n_raw}
 
 
@@ -142,10 +142,10 @@ def run_sync_league_week(spark: SparkSession, docs: DataFrame, store: str) -> di
     docs = docs.where(F.col("endpoint").isin(*WEEK_ENDPOINTS))
     report = _apply_common(spark, docs, store)
     report["matchups"] = merge_into_table(spark, f"{store}/matchups", L.matchup_rows(docs),
-                                          L.MATCHUP_KEY, L.VERSION, partition_by=["season"])
+                                          L.MATCHUP_KEY, L.VERSION, partition_by=["season"], keep=False)
     report["transactions"] = merge_into_table(spark, f"{store}/transactions",
                                               L.transaction_rows(docs), L.TRANSACTION_KEY, L.VERSION,
-                                              buckets=(["league_id"], L.LEAGUE_BUCKETS))
+                                              buckets=(["league_id"], L.LEAGUE_BUCKETS), keep=False)
     return report
 
 

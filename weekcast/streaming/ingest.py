@@ -92,11 +92,11 @@ def apply_league_week(spark: SparkSession, batch: DataFrame, store: str) -> None
                       F.col("week").cast("int").alias("week"), "endpoint", "fetched_at",
                       "snapshot_id", "body")
     merge_into_table(spark, f"{store}/raw_documents", raw, L.RAW_KEY, L.VERSION,
-                     partition_by=["endpoint", "season", "week"])
+                     partition_by=["endpoint", "season", "week"], keep=False)
     merge_into_table(spark, f"{store}/matchups", L.matchup_rows(docs), L.MATCHUP_KEY, L.VERSION,
-                     partition_by=["season"])
+                     partition_by=["season"], keep=False)
     merge_into_table(spark, f"{store}/transactions", L.transaction_rows(docs), L.TRANSACTION_KEY,
-                     L.VERSION, buckets=(["league_id"], L.LEAGUE_BUCKETS))
+                     L.VERSION, buckets=(["league_id"], L.LEAGUE_BUCKETS), keep=False)
 
 
 def run_stream(spark: SparkSession, source: str, store: str, apply,
