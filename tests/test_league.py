@@ -8,7 +8,7 @@ import json
 from datetime import datetime
 
 from weekcast.operators import league as L
-from weekcast.plans.league import run_sync_league_week
+from weekcast.plans.league import run_sync_league_index, run_sync_league_week
 from weekcast.sources.league_docs import quarantined_documents
 
 SNAP = "snapshot_id long, league_id string, season int, week int, endpoint string, fetched_at timestamp, body string"
@@ -86,6 +86,8 @@ def test_sync_jobs_hold_no_documents(spark, scratch_dir, monkeypatch):
     held, persist = [], type(spark.range(0)).persist
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda df: held.append(df.columns) or persist(df))
     matchups = [{"roster_id": 1, "matchup_id": 1, "points": 5.0}, {"roster_id": 2, "matchup_id": 1, "points": 7.0}]
-    docs = _snap(spark, [(1, "L1", 2024, 1, "matchups", t(1), json.dumps(matchups))])
+    docs = _snap(spark, [(1, "L1", 2024, 1, "matchups", t(1), json.dumps(matchups)),
+                         (2, "L1", 2024, 1, "users", t(1), json.dumps([{"user_id": "u1"}]))])
     assert run_sync_league_week(spark, docs, scratch_dir)["matchups"] == 2
+    assert run_sync_league_index(spark, docs, scratch_dir)["league_users"] == 1
     assert held and all("reject_reason" in columns for columns in held)

@@ -126,12 +126,12 @@ def run_sync_league_index(spark: SparkSession, docs: DataFrame, store: str) -> d
     docs = docs.where(F.col("endpoint").isin(*INDEX_ENDPOINTS))
     report = _apply_common(spark, docs, store)
     report["leagues"] = merge_into_table(spark, f"{store}/leagues", L.league_rows(docs),
-                                         L.LEAGUE_KEY, L.VERSION, partition_by=["season"])
+                                         L.LEAGUE_KEY, L.VERSION, partition_by=["season"], keep=False)
     report["league_users"] = merge_into_table(spark, f"{store}/league_users", L.user_rows(docs),
                                               L.USER_KEY, L.VERSION,
-                                              buckets=(["league_id"], L.LEAGUE_BUCKETS))
+                                              buckets=(["league_id"], L.LEAGUE_BUCKETS), keep=False)
     report["league_rosters"] = merge_into_table(spark, f"{store}/league_rosters", L.roster_rows(docs),
-                                                L.ROSTER_KEY, L.VERSION, partition_by=["season"])
+                                                L.ROSTER_KEY, L.VERSION, partition_by=["season"], keep=False)
     return report
 
 
