@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyarrow.parquet import ParquetFile
 
 from weekcast.llm import collocations as C
 
@@ -91,3 +93,16 @@ def test_document_phrases(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     rows = [tuple(r) for r in spark.read.parquet(f"{root}/documents.parquet").select("lang", "text").collect()]
     assert sorted(map(tuple, C.document_collocations(spark, root).collect())) == expected(rows, 2000, 100)
+
+
+def test_blocks_are_stored_in_small_row_groups(spark):
+    """A task reads a row group at once, so its size must not follow the corpus."""
+    text = bytearray(b"a b " * (C.BLOCK_BYTES // 4))
+    docs = spark.createDataFrame([("en", text)] * 20, "lang string, text binary").coalesce(1)
+    words = spark.createDataFrame([("en", "a", 0), ("en", "b", 1)], "lang string, phrase string, id long")
+    pairs = spark.createDataFrame([("en", 0, 1, 9, 0)], "lang string, first long, second long, a long, id long")
+    blocks = C.numbered_words(docs, words, 2)
+    for stored in (blocks, C.numbered_pairs(blocks, pairs, 1)):
+        files = [ParquetFile(urlparse(f).path).metadata for f in stored.inputFiles()]
+        assert sum(m.num_rows for m in files) == 20
+        assert all(m.row_group(i).num_rows <= 8 for m in files for i in range(m.num_row_groups))
